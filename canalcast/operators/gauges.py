@@ -31,7 +31,7 @@ def resolve_series(series_config: DataFrame, catalog_rows: DataFrame) -> DataFra
     )
 
 
-def payload_day_stats(readings: DataFrame) -> DataFrame:
+def payload_day_stats(readings: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Partial statistics per gauge payload and local day.
 
     All readings of one payload sit in one row of the landed table, hence in
@@ -39,7 +39,8 @@ def payload_day_stats(readings: DataFrame) -> DataFrame:
     payload-day before anything is shuffled.
     """
     dec = exact_decimal(F.col("waarde"))
-    return readings.groupBy("site_id", "ts_id", "fetched_at", "body_key", "datum").agg(
+    keys = ["site_id", "ts_id", "fetched_at", "body_key", "datum", *(extra or [])]
+    return readings.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
         F.count("waarde").alias("n_values"),
         F.count(dec).alias("n_exact"),
@@ -61,7 +62,14 @@ def gauge_daily_stats(readings: DataFrame, resolved: DataFrame) -> DataFrame:
     """
     day_stats = earliest_fetch(payload_day_stats(readings), ["site_id", "ts_id", "datum"])
     series = resolved.select("site_id", "ts_id", "prefix", "heeft_min")
-    joined = day_stats.join(series, ["site_id", "ts_id"], "inner")
+    return finish_daily_stats(day_stats.join(series, ["site_id", "ts_id"], "inner"))
+
+
+def finish_daily_stats(day_stats: DataFrame) -> DataFrame:
+    """Rounded daily statistics from the winning payload's partial statistics.
+
+    Keeps every column that is not a partial statistic (keys such as a batch).
+    """
     exact_ok = (F.col("n_exact") == F.col("n_values")) & F.col("sum_exact").isNotNull()
     mean_exact = F.col("sum_exact") / F.col("n_values").cast("decimal(20,0)")
     mean = F.when(
@@ -70,17 +78,21 @@ def gauge_daily_stats(readings: DataFrame, resolved: DataFrame) -> DataFrame:
             round_half_even(F.col("sum_double") / F.col("n_values"), 3)
         ),
     )
-    return joined.select(
+    partial = {"ts_id", "fetched_at", "body_key", "n", "n_values", "n_exact", "sum_exact",
+               "sum_double", "max_value", "min_value", "heeft_min", "prefix", "site_id", "datum"}
+    extra = [c for c in day_stats.columns if c not in partial]
+    return day_stats.select(
         "site_id",
         "prefix",
         "datum",
+        *extra,
         mean.alias("gem"),
         round_half_even(F.col("max_value"), 3).alias("max"),
         F.when(F.col("heeft_min"), round_half_even(F.col("min_value"), 3)).alias("min"),
     )
 
 
-def gauges_wide(stats: DataFrame) -> DataFrame:
+def gauges_wide(stats: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """One row per site and day that any series has, nine fixed gauge columns.
 
     Written as one aggregation with a conditional pick per prefix, so the four
@@ -91,7 +103,7 @@ def gauges_wide(stats: DataFrame) -> DataFrame:
         prefix, stat = col.rsplit("_", 1)
         assert prefix in GAUGE_PREFIXES
         aggs.append(F.max(F.when(F.col("prefix") == prefix, F.col(stat))).alias(col))
-    return stats.groupBy(*SITE_DAY).agg(*aggs)
+    return stats.groupBy(*(keys or SITE_DAY)).agg(*aggs)
 
 
 def attach_gauges(weather: DataFrame, wide: DataFrame) -> DataFrame:

@@ -128,7 +128,7 @@ def write_sample_files(spark: SparkSession, samples: DataFrame, folder: str) ->
 
 def read_sample_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Read a folder written by ``write_sample_files`` back into typed samples."""
-    files = spark.read.option("wholetext", True).text(folder).select(
+    files = spark.read.text(folder, wholetext=True).select(
         F.col("site_id").cast("long").alias("site_id"), F.col("value").alias("content")
     )
     return parse_sample_files(files)
