@@ -144,3 +144,80 @@ __all__ = [
     "series_fetch_status",
     "weather_with_gauges",
 ]
+
+
+# Reference SQL (DuckDB, over the input tables registered as views) for the
+# gauge plans; used by the tests to check the Spark plans.
+GAUGE_READINGS_SQL = """
+WITH first_series AS (
+  SELECT site_id, ts_id, fetched_at, body, json_array_length(body, '$[0].data') AS n
+  FROM payloads
+  WHERE source = 'gauge' AND json_valid(body) AND json_type(body) = 'ARRAY'
+    AND json_type(body, '$[0]') = 'OBJECT' AND json_type(body, '$[0].data') = 'ARRAY'
+), pairs AS (
+  SELECT site_id, ts_id, fetched_at, body,
+    json_extract_string(body, '$[0].data[' || i || '][0]') AS t,
+    json_extract_string(body, '$[0].data[' || i || '][1]') AS v
+  FROM first_series, range(CAST(n AS BIGINT)) AS r(i)
+)
+SELECT site_id, ts_id, fetched_at, body,
+  CAST(left(t, 19) AS TIMESTAMP) AS datum_uur,
+  CAST(left(t, 10) AS DATE) AS datum,
+  CASE WHEN regexp_full_match(v, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+       THEN TRY_CAST(v AS DOUBLE) END AS waarde
+FROM pairs
+WHERE TRY_CAST(left(t, 19) AS TIMESTAMP) IS NOT NULL
+"""
+GAUGE_READINGS_SCAN_SQL = f"SELECT * EXCLUDE (body) FROM ({GAUGE_READINGS_SQL})"
+RESOLVE_SERIES_SQL = """
+WITH firsts AS (
+  SELECT site_id, station, parameter, fetched_at,
+    json_extract_string(body, '$[1][0]') AS ts_id
+  FROM payloads
+  WHERE source = 'catalog' AND json_valid(body) AND json_type(body) = 'ARRAY'
+    AND json_array_length(body) >= 2 AND json_type(body, '$[1]') = 'ARRAY'
+    AND fetched_at < TIMESTAMPTZ '2026-04-01 00:00:00+00'
+), latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY site_id, station, parameter
+                                 ORDER BY fetched_at DESC, ts_id ASC NULLS LAST) AS rn
+    FROM firsts
+  ) WHERE rn = 1
+)
+SELECT c.site_id, c.station, c.parameter, c.prefix, c.heeft_min, l.ts_id
+FROM (SELECT DISTINCT * FROM series_config) c
+JOIN latest l USING (site_id, station, parameter)
+"""
+GAUGE_DAILY_STATS_SQL = f"""
+WITH readings AS ({GAUGE_READINGS_SQL}),
+firsts AS (
+  SELECT site_id, station, parameter, fetched_at, json_extract_string(body, '$[1][0]') AS ts_id
+  FROM payloads
+  WHERE source = 'catalog' AND json_valid(body) AND json_type(body) = 'ARRAY'
+    AND json_array_length(body) >= 2 AND json_type(body, '$[1]') = 'ARRAY'
+),
+series AS (
+  SELECT c.site_id, c.prefix, c.heeft_min, l.ts_id
+  FROM (SELECT DISTINCT * FROM series_config) c
+  JOIN (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY site_id, station, parameter
+                                                 ORDER BY fetched_at DESC, ts_id ASC NULLS LAST) AS rn
+                       FROM firsts) WHERE rn = 1) l USING (site_id, station, parameter)
+),
+winner AS (
+  SELECT site_id, ts_id, datum, fetched_at, body FROM (
+    SELECT *, row_number() OVER (PARTITION BY site_id, ts_id, datum ORDER BY fetched_at, body) AS rn
+    FROM (SELECT DISTINCT site_id, ts_id, datum, fetched_at, body FROM readings)
+  ) WHERE rn = 1
+),
+counted AS (
+  SELECT r.* FROM readings r SEMI JOIN winner w
+    ON r.site_id = w.site_id AND r.ts_id = w.ts_id AND r.datum = w.datum
+   AND r.fetched_at = w.fetched_at AND r.body = w.body
+)
+SELECT s.site_id, s.prefix, c.datum,
+  CAST(round_even(avg(CAST(c.waarde AS DECIMAL(38, 10))), 3) AS DOUBLE) AS gem,
+  round_even(max(c.waarde) * 1000, 0) / 1000 AS max,
+  CASE WHEN s.heeft_min THEN round_even(min(c.waarde) * 1000, 0) / 1000 END AS min
+FROM counted c JOIN series s ON s.site_id = c.site_id AND s.ts_id = c.ts_id
+GROUP BY s.site_id, s.prefix, c.datum, s.heeft_min
+"""

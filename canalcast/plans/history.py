@@ -125,3 +125,50 @@ def overlay_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
     days = H.one_row_per_day(inputs.history(spark, tables_dir))
     return H.overlay_samples(days, stored_samples(spark, tables_dir)).select(*STORED_COLUMNS)
 
+
+
+# Reference SQL (DuckDB, over the input tables registered as views) for the
+# history plans; used by the tests to check the Spark plans.
+HIGH_WATER_MARK_SQL = "SELECT site_id, max(datum) AS last_datum FROM history GROUP BY site_id"
+MISSING_RANGE_SQL = """
+SELECT s.site_id,
+  COALESCE(h.last_datum + 1, DATE '2026-03-31' - 89) AS start_datum,
+  DATE '2026-03-31' AS eind_datum
+FROM (SELECT DISTINCT site_id FROM sites) s
+LEFT JOIN (SELECT site_id, max(datum) AS last_datum FROM history GROUP BY 1) h USING (site_id)
+WHERE COALESCE(h.last_datum + 1, DATE '2026-03-31' - 89) <= DATE '2026-03-31'
+"""
+ROLLING_RAIN_SQL = """
+WITH days AS (SELECT site_id, datum, min(neerslag_mm) AS rain FROM history GROUP BY 1, 2)
+SELECT site_id, datum,
+  CAST(round_even(sum(CAST(rain AS DECIMAL(38, 10))) OVER (PARTITION BY site_id ORDER BY datum ROWS BETWEEN CURRENT ROW AND CURRENT ROW), 1) AS DOUBLE) AS neerslag_24u_mm,
+  CAST(round_even(sum(CAST(rain AS DECIMAL(38, 10))) OVER (PARTITION BY site_id ORDER BY datum ROWS BETWEEN 1 PRECEDING AND CURRENT ROW), 1) AS DOUBLE) AS neerslag_48u_mm,
+  CAST(round_even(sum(CAST(rain AS DECIMAL(38, 10))) OVER (PARTITION BY site_id ORDER BY datum ROWS BETWEEN 2 PRECEDING AND CURRENT ROW), 1) AS DOUBLE) AS neerslag_72u_mm
+FROM days
+"""
+CHRONOLOGICAL_ORDER_SQL = """
+SELECT site_id, datum, CAST(row_number() OVER (PARTITION BY site_id ORDER BY datum) AS INTEGER) AS rn
+FROM (SELECT DISTINCT site_id, datum FROM history)
+"""
+COMPASS_LABEL_SQL = """
+SELECT site_id, datum, windrichting_graden,
+  CASE WHEN windrichting_graden IS NULL OR NOT isfinite(windrichting_graden) THEN ''
+       ELSE ['N', 'NO', 'O', 'ZO', 'Z', 'ZW', 'W', 'NW'][
+         CAST(((CAST(round_even(windrichting_graden / 45, 0) AS BIGINT) % 8) + 8) % 8 AS INTEGER) + 1]
+  END AS windrichting_naam
+FROM history
+"""
+DUPLICATE_HISTORY_KEYS_SQL = """
+SELECT site_id, datum, count(*) AS copies, count(DISTINCT history) AS variants
+FROM history GROUP BY site_id, datum HAVING count(*) >= 2
+"""
+HISTORY_GAPS_SQL = """
+WITH spans AS (SELECT site_id, min(datum) AS lo, max(datum) AS hi FROM history GROUP BY 1),
+calendar AS (
+  SELECT site_id, CAST(d AS DATE) AS datum
+  FROM spans, generate_series(lo + 1, hi - 1, INTERVAL 1 DAY) AS g(d)
+  WHERE hi - lo > 1
+)
+SELECT c.site_id, c.datum FROM calendar c
+ANTI JOIN (SELECT DISTINCT site_id, datum FROM history) h ON h.site_id = c.site_id AND h.datum = c.datum
+"""

@@ -151,3 +151,69 @@ def ignored_late_days(spark: SparkSession, tables_dir: str) -> DataFrame:
         .select("site_id", "datum", "fetched_at")
         .distinct()
     )
+
+
+# Reference SQL (DuckDB, over the input tables registered as views) for the
+# decoded weather days; used by the tests to check the Spark plans.
+_WEATHER_MEASURES = [
+    ("precipitation_sum", "neerslag_mm"), ("precipitation_hours", "neerslag_uren"),
+    ("rain_sum", "regen_mm"), ("snowfall_sum", "sneeuw_cm"), ("showers_sum", "buien_mm"),
+    ("temperature_2m_max", "temp_max_c"), ("temperature_2m_min", "temp_min_c"),
+    ("temperature_2m_mean", "temp_gemiddeld_c"), ("windspeed_10m_max", "windsnelheid_max_kmh"),
+    ("winddirection_10m_dominant", "windrichting_graden"), ("uv_index_max", "uv_index_max"),
+    ("sunshine_duration", "zonneschijn_uur"), ("cloudcover_mean", "bewolking_pct"),
+]
+_USABLE_WEATHER = " AND ".join(
+    [f"json_array_length(body, '$.daily.{f}') = json_array_length(body, '$.daily.time')" for f, _ in _WEATHER_MEASURES]
+    + ["json_array_length(body, '$.hourly.time') = json_array_length(body, '$.hourly.precipitation')"]
+)
+_DAY_VALUES = ",\n  ".join(
+    f"CAST(printf('%.2f', CAST(json_extract(body, '$.daily.{f}[' || i || ']') AS DOUBLE) / 3600) AS DOUBLE) AS {c}"
+    if c == "zonneschijn_uur"
+    else f"CAST(json_extract(body, '$.daily.{f}[' || i || ']') AS DOUBLE) AS {c}"
+    for f, c in _WEATHER_MEASURES
+)
+WEATHER_DAYS_SQL = f"""
+WITH usable AS (
+  SELECT site_id, fetched_at, body, json_array_length(body, '$.daily.time') AS n
+  FROM payloads
+  WHERE source = 'weather' AND json_valid(body) AND json_type(body) = 'OBJECT'
+    AND json_array_length(body, '$.daily.time') > 0 AND {_USABLE_WEATHER}
+)
+SELECT site_id, fetched_at, body,
+  CAST(json_extract_string(body, '$.daily.time[' || i || ']') AS DATE) AS datum,
+  {_DAY_VALUES}
+FROM usable, range(CAST(n AS BIGINT)) AS t(i)
+"""
+WEATHER_DAILY_SCAN_SQL = f"SELECT * EXCLUDE (body) FROM ({WEATHER_DAYS_SQL})"
+EARLIEST_WEATHER_DAYS_SQL = f"""
+SELECT * EXCLUDE (body, rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY site_id, datum ORDER BY fetched_at, body) AS rn
+  FROM ({WEATHER_DAYS_SQL})
+) WHERE rn = 1
+"""
+HOURLY_PEAKS_SQL = f"""
+WITH usable AS (
+  SELECT site_id, fetched_at, body, json_array_length(body, '$.hourly.time') AS n
+  FROM payloads
+  WHERE source = 'weather' AND json_valid(body) AND json_type(body) = 'OBJECT'
+    AND json_array_length(body, '$.daily.time') > 0 AND {_USABLE_WEATHER}
+), hours AS (
+  SELECT site_id, fetched_at, body,
+    CAST(left(json_extract_string(body, '$.hourly.time[' || i || ']'), 10) AS DATE) AS datum,
+    CAST(json_extract(body, '$.hourly.precipitation[' || i || ']') AS DOUBLE) AS rain
+  FROM usable, range(CAST(n AS BIGINT)) AS t(i)
+)
+SELECT site_id, fetched_at, body, datum, max(rain) AS peak FROM hours GROUP BY ALL
+"""
+DAILY_PEAK_RAIN_SQL = f"""
+WITH first_days AS (
+  SELECT site_id, datum, fetched_at, body FROM (
+    SELECT *, row_number() OVER (PARTITION BY site_id, datum ORDER BY fetched_at, body) AS rn
+    FROM ({WEATHER_DAYS_SQL})
+  ) WHERE rn = 1
+)
+SELECT d.site_id, d.datum, h.peak AS neerslag_max_mm_per_uur
+FROM first_days d LEFT JOIN ({HOURLY_PEAKS_SQL}) h
+  ON h.site_id = d.site_id AND h.fetched_at = d.fetched_at AND h.body = d.body AND h.datum = d.datum
+"""
