@@ -89,23 +89,31 @@ def _parsed_weather(payloads: DataFrame) -> DataFrame:
     return w.where(usable)
 
 
+def _hour_date_text(t: Column) -> Column:
+    """The YYYY-MM-DD prefix of a local hour 'YYYY-MM-DDTHH:MM[...]', else null.
+
+    A plain prefix test, cheap enough to run inside the per-day loop below.
+    """
+    sep = F.substring(t, 11, 1)
+    return F.when((F.length(t) >= 16) & ((sep == "T") | (sep == " ")), F.substring(t, 1, 10))
+
+
 def _hourly_peaks(parsed: Column) -> Column:
     """Per daily date of a parsed weather body, the largest hourly rain that date.
 
     Computed inside the row, so the body is parsed once and needs no join
     back: hours are matched to days by their local wall-clock date, nulls are
-    skipped, and a day with no (or only null) hours gets null.
+    skipped, and a day with no (or only null) hours gets null. The matching
+    is a loop over days and hours of one response (24 hours per day).
     """
     hours = F.arrays_zip(
-        F.transform(parsed["hourly"]["time"], lambda t: F.to_date(wall_clock_timestamp(t))).alias("d"),
+        F.transform(parsed["hourly"]["time"], _hour_date_text).alias("d"),
         F.transform(parsed["hourly"]["precipitation"], nan_to_null).alias("p"),
     )
     return F.transform(
         parsed["daily"]["time"],
-        lambda day: F.array_max(
-            F.transform(F.filter(hours, lambda h: h["d"] == day.try_cast("date")), lambda h: h["p"])
-        ),
-    )
+        lambda day: F.array_max(F.transform(F.filter(F.col("_hours"), lambda h: h["d"] == day), lambda h: h["p"])),
+    ), hours
 
 
 def decode_weather_daily(payloads: DataFrame) -> DataFrame:
@@ -116,12 +124,13 @@ def decode_weather_daily(payloads: DataFrame) -> DataFrame:
     neerslag_max_mm_per_uur, the largest hourly rain of the same payload on
     that date. A payload landed twice gives its days twice.
     """
-    w = _parsed_weather(payloads)
+    peaks, hours = _hourly_peaks(F.col("j"))
+    w = _parsed_weather(payloads).withColumn("_hours", hours)
     daily = F.col("j.daily")
     zipped = F.arrays_zip(
         daily["time"].alias("time"),
         *[daily[f].alias(c) for f, c in WEATHER_FIELDS],
-        _hourly_peaks(F.col("j")).alias("peak"),
+        peaks.alias("peak"),
     )
     rows = w.select("site_id", "fetched_at", "body_key", F.inline(zipped))
     out = [

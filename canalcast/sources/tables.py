@@ -33,9 +33,23 @@ def read_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return df.select(*[F.col(c).cast(column_type(c)).alias(c) for c in STORED_COLUMNS])
 
 
+def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when the scan yields fewer splits than that.
+
+    Response bodies are parsed with from_json, which is CPU-bound. A landed
+    table in a few large files (or row groups) would otherwise be decoded by a
+    few tasks while the other cores wait. On a cluster reading many files the
+    scan already has more splits than cores and nothing is shuffled here.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_payloads(spark: SparkSession, tables_dir: str, source: str | None = None) -> DataFrame:
     """Landed provider responses, optionally of one source (pushed to the scan)."""
     df = read_table(spark, tables_dir, "payloads")
     if source is not None:
         df = df.where(F.col("source") == source)
-    return df
+    return spread(spark, df)
