@@ -287,37 +287,43 @@ def classify_payloads(payloads: DataFrame) -> DataFrame:
     'bad_shape'. gauge: 'ok' when the first element holds at least one pair,
     'empty' for [] or a first object without (or with empty) data, else
     'bad_shape'.
+
+    Each row is parsed once, with the schema of its own source; the generic
+    JSON validity parse runs only for rows already known to be unusable.
     """
     body = F.col("body")
-    valid = F.try_parse_json(body).isNotNull()
-    is_array = F.ltrim(body).startswith("[")
-
-    w = F.from_json(body, WEATHER_SCHEMA)
-    w_ok, w_ragged = weather_shape(w)
-    f = F.from_json(body, FORECAST_SCHEMA)
-    f_ok, f_ragged = forecast_shape(f)
-    cat = F.from_json(body, CATALOG_SCHEMA)
-    gauge = F.from_json(body, GAUGE_SCHEMA)
+    source = F.col("source")
+    parsed = payloads.select(
+        "site_id", "source", "station", "parameter", "ts_id", "fetched_at", "body",
+        F.when(source == "weather", F.from_json(body, WEATHER_SCHEMA)).alias("_w"),
+        F.when(source == "forecast", F.from_json(body, FORECAST_SCHEMA)).alias("_f"),
+        F.when(source == "catalog", F.from_json(body, CATALOG_SCHEMA)).alias("_c"),
+        F.when(source == "gauge", F.from_json(body, GAUGE_SCHEMA)).alias("_g"),
+    )
+    rejected = F.when(F.try_parse_json(body).isNull(), "unparsable").otherwise("bad_shape")
+    w_ok, w_ragged = weather_shape(F.col("_w"))
+    f_ok, f_ragged = forecast_shape(F.col("_f"))
+    cat, gauge = F.col("_c"), F.col("_g")
     first_data = F.get(gauge, 0)["data"]
 
-    shaped = (
-        F.when(F.col("source") == "weather",
-               F.when(w_ok, "ok").when(w_ragged, "ragged").otherwise("bad_shape"))
-        .when(F.col("source") == "forecast",
-              F.when(f_ok, "ok").when(f_ragged, "ragged").otherwise("bad_shape"))
-        .when(F.col("source") == "catalog",
-              F.when(cat.isNull(), "bad_shape")
+    status = (
+        F.when(source == "weather",
+               F.when(w_ok, "ok").when(w_ragged, "ragged").otherwise(rejected))
+        .when(source == "forecast",
+              F.when(f_ok, "ok").when(f_ragged, "ragged").otherwise(rejected))
+        .when(source == "catalog",
+              F.when(cat.isNull(), rejected)
               .when(F.size(cat) >= 2, "ok")
               .when(F.size(cat) == 1, "not_found")
               .otherwise("bad_shape"))
-        .when(F.col("source") == "gauge",
-              F.when(~is_array | gauge.isNull(), "bad_shape")
+        .when(source == "gauge",
+              F.when(gauge.isNull(), rejected)
+              .when(~F.ltrim(body).startswith("["), "bad_shape")
               .when(F.size(gauge) == 0, "empty")
               .when(first_data.isNull() | (F.size(first_data) == 0), "empty")
               .otherwise("ok"))
-        .otherwise("bad_shape")
+        .otherwise(rejected)
     )
-    status = F.when(~valid, "unparsable").otherwise(shaped)
-    return payloads.select(
+    return parsed.select(
         "site_id", "source", "station", "parameter", "ts_id", "fetched_at", status.alias("status")
     )

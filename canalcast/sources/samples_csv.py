@@ -107,7 +107,7 @@ def write_sample_files(spark: SparkSession, samples: DataFrame, folder: str) ->
     line per sample in date order. Null is an empty field; a field holding a
     comma, quote or line break is quoted with doubled quotes. Writing is
     per-site dynamic overwrite, so a site's previous file is replaced and
-    other sites' files are untouched.
+    other sites' files are untouched. Notes keep their outer spaces.
     """
     ordered = samples.select("site_id", *SAMPLE_FILE_COLUMNS).repartition("site_id").sortWithinPartitions(
         "site_id", "datum"
@@ -122,6 +122,8 @@ def write_sample_files(spark: SparkSession, samples: DataFrame, folder: str) ->
         .option("nullValue", "")
         .option("dateFormat", "yyyy-MM-dd")
         .option("lineSep", "\n")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(folder)
     )
 
