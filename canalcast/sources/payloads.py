@@ -236,7 +236,9 @@ def decode_gauge_pairs(payloads: DataFrame) -> DataFrame:
     text: a number in its written form, a string without quotes, or null).
     """
     g = payloads.where(F.col("source") == "gauge").select(
-        "site_id", "ts_id", "fetched_at", body_key(), F.from_json("body", GAUGE_SCHEMA).alias("j")
+        "site_id", "ts_id", "fetched_at", body_key(),
+        # from_json would also accept a bare object as a one-element array.
+        F.when(F.ltrim("body").startswith("["), F.from_json("body", GAUGE_SCHEMA)).alias("j"),
     )
     data = F.get(F.col("j"), 0)["data"]
     pairs = g.select("site_id", "ts_id", "fetched_at", "body_key", F.explode(data).alias("pair"))

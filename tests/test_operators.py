@@ -192,3 +192,9 @@ def test_superseded_submissions(spark):
     assert got == [(1, 4)]
     outcomes = {r.seq: r.outcome for r in S.submission_outcomes(subs).collect()}
     assert outcomes == {1: "superseded", 4: "applied", 2: "applied"}
+
+
+def test_gauge_body_must_be_an_array(spark):
+    body = '{"data":[["2026-03-01T00:00:00.000+01:00",1]]}'
+    p = payloads(spark, [("gauge", 1, None, None, "12", T0, body), ("gauge", 1, None, None, "12", T0, f"[{body}]")])
+    assert decode_gauge_readings(p).count() == 1
