@@ -40,6 +40,18 @@ CATALOG_SCHEMA = "array<array<string>>"
 GAUGE_SCHEMA = "array<struct<data:array<array<string>>>>"
 
 
+def explode_rows(df: DataFrame, keep: list[str], array: Column) -> DataFrame:
+    """One row per element of ``array`` with its 0-based ``pos`` and value ``col``.
+
+    Uses the outer generator and drops the placeholder row of a null or empty
+    array afterwards. A plain generator would make Spark infer a
+    ``size(array) > 0`` filter and push it below the projection, where it
+    parses every body again.
+    """
+    rows = df.select(*keep, F.posexplode_outer(array))
+    return rows.where(F.col("pos").isNotNull())
+
+
 def body_key(body: str = "body") -> Column:
     """Compact identity of a response body, used to break fetch-time ties."""
     return F.xxhash64(F.col(body)).alias("body_key")
@@ -82,11 +94,12 @@ def forecast_shape(parsed: Column) -> tuple[Column, Column]:
 
 
 def _parsed_weather(payloads: DataFrame) -> DataFrame:
+    """Weather payload rows with the parsed body ``j`` and a ``usable`` flag."""
     w = payloads.where(F.col("source") == "weather").select(
         "site_id", "fetched_at", body_key(), F.from_json("body", WEATHER_SCHEMA).alias("j")
     )
     usable, _ = weather_shape(F.col("j"))
-    return w.where(usable)
+    return w.withColumn("usable", usable)
 
 
 def _hour_date_text(t: Column) -> Column:
@@ -132,7 +145,8 @@ def decode_weather_daily(payloads: DataFrame) -> DataFrame:
         *[daily[f].alias(c) for f, c in WEATHER_FIELDS],
         peaks.alias("peak"),
     )
-    rows = w.select("site_id", "fetched_at", "body_key", F.inline(zipped))
+    exploded = explode_rows(w, ["site_id", "fetched_at", "body_key"], F.when(F.col("usable"), zipped))
+    rows = exploded.select("site_id", "fetched_at", "body_key", "col.*")
     out = [
         "site_id",
         "fetched_at",
@@ -158,7 +172,9 @@ def decode_weather_hourly(payloads: DataFrame) -> DataFrame:
     w = _parsed_weather(payloads)
     hourly = F.col("j.hourly")
     zipped = F.arrays_zip(hourly["time"].alias("t"), hourly["precipitation"].alias("p"))
-    rows = w.select("site_id", "fetched_at", "body_key", F.inline(zipped))
+    rows = explode_rows(w, ["site_id", "fetched_at", "body_key"], F.when(F.col("usable"), zipped)).select(
+        "site_id", "fetched_at", "body_key", "col.t", "col.p"
+    )
     hour = wall_clock_timestamp(F.col("t"))
     return rows.select(
         "site_id",
@@ -183,7 +199,7 @@ def decode_forecast(payloads: DataFrame) -> DataFrame:
     usable, _ = forecast_shape(F.col("j"))
     daily = F.col("j.daily")
     zipped = F.arrays_zip(daily["time"].alias("time"), *[daily[x].alias(x) for x in FORECAST_FIELDS])
-    rows = f.where(usable).select("site_id", "fetched_at", "body_key", F.posexplode(zipped))
+    rows = explode_rows(f, ["site_id", "fetched_at", "body_key"], F.when(usable, zipped))
     def v(name: str) -> Column:
         return nan_to_null(F.col("col")[name])
 
@@ -218,7 +234,7 @@ def decode_catalog(payloads: DataFrame) -> DataFrame:
     c = payloads.where(F.col("source") == "catalog").select(
         "site_id", "station", "parameter", "fetched_at", F.from_json("body", CATALOG_SCHEMA).alias("j")
     )
-    rows = c.select("site_id", "station", "parameter", "fetched_at", F.posexplode("j"))
+    rows = explode_rows(c, ["site_id", "station", "parameter", "fetched_at"], F.col("j"))
     return rows.where(F.col("pos") >= 1).select(
         "site_id",
         "station",
@@ -241,7 +257,7 @@ def decode_gauge_pairs(payloads: DataFrame) -> DataFrame:
         F.when(F.ltrim("body").startswith("["), F.from_json("body", GAUGE_SCHEMA)).alias("j"),
     )
     data = F.get(F.col("j"), 0)["data"]
-    pairs = g.select("site_id", "ts_id", "fetched_at", "body_key", F.explode(data).alias("pair"))
+    pairs = explode_rows(g, ["site_id", "ts_id", "fetched_at", "body_key"], data).withColumnRenamed("col", "pair")
     return pairs.select(
         "site_id",
         "ts_id",

@@ -53,7 +53,7 @@ def csv_records(files: DataFrame) -> DataFrame:
         _fields(F.get(records, 0)).alias("header"),
         F.slice(records, 2, F.greatest(F.size(records) - 1, F.lit(0))).alias("data"),
     )
-    exploded = with_header.select("site_id", "header", F.posexplode("data"))
+    exploded = with_header.select("site_id", "header", F.posexplode_outer("data")).where(F.col("pos").isNotNull())
     return exploded.select(
         "site_id", (F.col("pos") + 1).alias("line"), "header", _fields(F.col("col")).alias("fields")
     )
