@@ -53,6 +53,7 @@ def daily_refresh(spark: SparkSession, tables_dir: str, as_of=inputs.DEFAULT_AS_
 def run_daily_refresh(spark: SparkSession, tables_dir: str, out_dir: str, as_of=inputs.DEFAULT_AS_OF) -> dict:
     """The daily job. Writes under ``out_dir``:
 
+    - ``samples/as_of=<date>``: the typed sample table read from the sample files,
     - ``history/as_of=<date>``: the new history version (stored layout),
     - ``published/as_of=<date>``: published rows (with trailing sums and labels),
     - ``quarantine``: payloads fetched by ``as_of`` that are not usable, with status,
@@ -63,7 +64,8 @@ def run_daily_refresh(spark: SparkSession, tables_dir: str, out_dir: str, as_of=
     """
     day = str(H.as_date(as_of))
     stored, days = new_site_days_as_of(spark, tables_dir, as_of)
-    samples = stored_samples(spark, tables_dir)
+    stored_samples(spark, tables_dir).write.mode("overwrite").parquet(f"{out_dir}/samples/as_of={day}")
+    samples = spark.read.parquet(f"{out_dir}/samples/as_of={day}")
     published = H.publish_days(H.merge_history(stored, days), samples)
     published.write.mode("overwrite").parquet(f"{out_dir}/published/as_of={day}")
     pub = spark.read.parquet(f"{out_dir}/published/as_of={day}")
