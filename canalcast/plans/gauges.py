@@ -221,3 +221,26 @@ SELECT s.site_id, s.prefix, c.datum,
 FROM counted c JOIN series s ON s.site_id = c.site_id AND s.ts_id = c.ts_id
 GROUP BY s.site_id, s.prefix, c.datum, s.heeft_min
 """
+LOCAL_DATE_SQL = """
+SELECT site_id, ts_id, fetched_at, t AS ts_text,
+  CAST(TRY_CAST(regexp_extract(t, '^([0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\\.[0-9]+)?)?)', 1) AS TIMESTAMP) AS DATE) AS datum
+FROM (
+  SELECT site_id, ts_id, fetched_at, json_extract_string(body, '$[0].data[' || i || '][0]') AS t
+  FROM (SELECT site_id, ts_id, fetched_at, body, json_array_length(body, '$[0].data') AS n FROM payloads
+        WHERE source = 'gauge' AND json_valid(body) AND json_type(body) = 'ARRAY'
+          AND json_type(body, '$[0]') = 'OBJECT' AND json_type(body, '$[0].data') = 'ARRAY'),
+       range(CAST(n AS BIGINT)) AS r(i)
+)
+"""
+COERCE_NUMERIC_SQL = """
+SELECT site_id, ts_id, fetched_at, v AS raw,
+  CASE WHEN regexp_full_match(v, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+       THEN TRY_CAST(v AS DOUBLE) END AS waarde
+FROM (
+  SELECT site_id, ts_id, fetched_at, json_extract_string(body, '$[0].data[' || i || '][1]') AS v
+  FROM (SELECT site_id, ts_id, fetched_at, body, json_array_length(body, '$[0].data') AS n FROM payloads
+        WHERE source = 'gauge' AND json_valid(body) AND json_type(body) = 'ARRAY'
+          AND json_type(body, '$[0]') = 'OBJECT' AND json_type(body, '$[0].data') = 'ARRAY'),
+       range(CAST(n AS BIGINT)) AS r(i)
+)
+"""

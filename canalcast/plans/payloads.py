@@ -217,3 +217,125 @@ SELECT d.site_id, d.datum, h.peak AS neerslag_max_mm_per_uur
 FROM first_days d LEFT JOIN ({HOURLY_PEAKS_SQL}) h
   ON h.site_id = d.site_id AND h.fetched_at = d.fetched_at AND h.body = d.body AND h.datum = d.datum
 """
+WEATHER_HOURLY_SCAN_SQL = f"""
+WITH usable AS (
+  SELECT site_id, fetched_at, body, json_array_length(body, '$.hourly.time') AS n
+  FROM payloads
+  WHERE source = 'weather' AND json_valid(body) AND json_type(body) = 'OBJECT'
+    AND json_array_length(body, '$.daily.time') > 0 AND {_USABLE_WEATHER}
+), hours AS (
+  SELECT site_id, fetched_at, json_extract_string(body, '$.hourly.time[' || i || ']') AS t,
+    CAST(json_extract(body, '$.hourly.precipitation[' || i || ']') AS DOUBLE) AS neerslag_mm_uur
+  FROM usable, range(CAST(n AS BIGINT)) AS r(i)
+)
+SELECT site_id, fetched_at, TRY_CAST(left(t, 16) AS TIMESTAMP) AS datum_uur,
+  CAST(TRY_CAST(left(t, 16) AS TIMESTAMP) AS DATE) AS datum, neerslag_mm_uur
+FROM hours
+"""
+SUNSHINE_HOURS_SQL = f"""
+SELECT site_id, fetched_at, datum, sunshine_s, zonneschijn_uur FROM (
+  SELECT site_id, fetched_at,
+    CAST(json_extract_string(body, '$.daily.time[' || i || ']') AS DATE) AS datum,
+    CAST(json_extract(body, '$.daily.sunshine_duration[' || i || ']') AS DOUBLE) AS sunshine_s,
+    CAST(printf('%.2f', CAST(json_extract(body, '$.daily.sunshine_duration[' || i || ']') AS DOUBLE) / 3600) AS DOUBLE)
+      AS zonneschijn_uur
+  FROM (SELECT site_id, fetched_at, body, json_array_length(body, '$.daily.time') AS n FROM payloads
+        WHERE source = 'weather' AND json_valid(body) AND json_type(body) = 'OBJECT'
+          AND json_array_length(body, '$.daily.time') > 0 AND {_USABLE_WEATHER}),
+       range(CAST(n AS BIGINT)) AS r(i)
+)
+"""
+_FORECAST_ARRAYS = [
+    "precipitation_sum", "precipitation_probability_max", "temperature_2m_max", "temperature_2m_min",
+    "temperature_2m_mean", "windspeed_10m_max", "winddirection_10m_dominant", "uv_index_max",
+    "sunshine_duration", "cloudcover_mean", "weathercode",
+]
+_USABLE_FORECAST = " AND ".join(
+    f"json_array_length(body, '$.daily.{f}') = json_array_length(body, '$.daily.time')" for f in _FORECAST_ARRAYS
+)
+
+
+def _fc(field: str) -> str:
+    return f"CAST(json_extract(body, '$.daily.{field}[' || i || ']') AS DOUBLE)"
+
+
+FORECAST_SCAN_SQL = f"""
+SELECT site_id, fetched_at, CAST(i AS INTEGER) AS pos,
+  CAST(json_extract_string(body, '$.daily.time[' || i || ']') AS DATE) AS datum,
+  {_fc('temperature_2m_max')} AS temp_max_c, {_fc('temperature_2m_min')} AS temp_min_c,
+  {_fc('temperature_2m_mean')} AS temp_gemiddeld_c, {_fc('precipitation_sum')} AS neerslag_mm,
+  {_fc('precipitation_probability_max')} AS neerslag_kans_pct, {_fc('windspeed_10m_max')} AS windsnelheid_max_kmh,
+  CASE WHEN {_fc('winddirection_10m_dominant')} IS NULL OR NOT isfinite({_fc('winddirection_10m_dominant')}) THEN ''
+       ELSE ['N', 'NO', 'O', 'ZO', 'Z', 'ZW', 'W', 'NW'][
+         CAST(((CAST(round_even({_fc('winddirection_10m_dominant')} / 45, 0) AS BIGINT) % 8) + 8) % 8 AS INTEGER) + 1]
+  END AS windrichting_naam,
+  {_fc('uv_index_max')} AS uv_index_max,
+  CASE WHEN {_fc('sunshine_duration')} <> 0
+       THEN CAST(printf('%.1f', {_fc('sunshine_duration')} / 3600) AS DOUBLE) END AS zonneschijn_uur,
+  {_fc('cloudcover_mean')} AS bewolking_pct,
+  CASE WHEN {_fc('weathercode')} = floor({_fc('weathercode')}) THEN CAST({_fc('weathercode')} AS INTEGER) END AS weathercode
+FROM (SELECT site_id, fetched_at, body, json_array_length(body, '$.daily.time') AS n FROM payloads
+      WHERE source = 'forecast' AND json_valid(body) AND json_type(body) = 'OBJECT'
+        AND json_array_length(body, '$.daily.time') > 0 AND {_USABLE_FORECAST}),
+     range(CAST(n AS BIGINT)) AS r(i)
+"""
+SERIES_CATALOG_SCAN_SQL = """
+SELECT site_id, station, parameter, fetched_at, CAST(i AS INTEGER) AS pos,
+  json_extract_string(body, '$[' || i || '][0]') AS ts_id
+FROM (SELECT * FROM payloads
+      WHERE source = 'catalog' AND json_valid(body) AND json_type(body) = 'ARRAY'
+        AND NOT EXISTS (SELECT 1 FROM unnest(CAST(json_extract(body, '$[*]') AS JSON[])) AS e(x) WHERE json_type(x) <> 'ARRAY')),
+     range(1, CAST(json_array_length(body) AS BIGINT)) AS r(i)
+"""
+CONFLICTING_WEATHER_FETCHES_SQL = f"""
+SELECT site_id, datum, count(DISTINCT fetched_at) AS fetches,
+  count(DISTINCT (neerslag_mm, neerslag_uren, regen_mm, sneeuw_cm, buien_mm, temp_max_c, temp_min_c,
+                  temp_gemiddeld_c, windsnelheid_max_kmh, windrichting_graden, uv_index_max,
+                  zonneschijn_uur, bewolking_pct)) AS versions
+FROM ({WEATHER_DAYS_SQL})
+GROUP BY site_id, datum
+HAVING count(DISTINCT (neerslag_mm, neerslag_uren, regen_mm, sneeuw_cm, buien_mm, temp_max_c, temp_min_c,
+                       temp_gemiddeld_c, windsnelheid_max_kmh, windrichting_graden, uv_index_max,
+                       zonneschijn_uur, bewolking_pct)) >= 2
+"""
+IGNORED_LATE_DAYS_SQL = f"""
+SELECT DISTINCT w.site_id, w.datum, w.fetched_at
+FROM ({WEATHER_DAYS_SQL}) w
+JOIN (SELECT site_id, max(datum) AS last_datum FROM history GROUP BY 1) h USING (site_id)
+WHERE w.datum <= h.last_datum
+"""
+_WEATHER_PRESENT = " AND ".join(
+    [f"json_array_length(vb, '$.daily.{f}') IS NOT NULL" for f, _ in _WEATHER_MEASURES]
+    + ["json_array_length(vb, '$.hourly.time') IS NOT NULL",
+       "json_array_length(vb, '$.hourly.precipitation') IS NOT NULL"]
+)
+_FORECAST_PRESENT = " AND ".join(f"json_array_length(vb, '$.daily.{f}') IS NOT NULL" for f in _FORECAST_ARRAYS)
+USABLE_PAYLOADS_SQL = f"""
+SELECT site_id, source, station, parameter, ts_id, fetched_at,
+  CASE
+    WHEN vb IS NULL THEN 'unparsable'
+    WHEN source = 'weather' THEN CASE
+      WHEN json_type(vb) <> 'OBJECT' OR NOT coalesce(json_array_length(vb, '$.daily.time') > 0, false)
+        OR NOT ({_WEATHER_PRESENT}) THEN 'bad_shape'
+      WHEN {_USABLE_WEATHER.replace('(body', '(vb')} THEN 'ok' ELSE 'ragged' END
+    WHEN source = 'forecast' THEN CASE
+      WHEN json_type(vb) <> 'OBJECT' OR NOT coalesce(json_array_length(vb, '$.daily.time') > 0, false)
+        OR NOT ({_FORECAST_PRESENT}) THEN 'bad_shape'
+      WHEN {_USABLE_FORECAST.replace('(body', '(vb')} THEN 'ok' ELSE 'ragged' END
+    WHEN source = 'catalog' THEN CASE
+      WHEN json_type(vb) <> 'ARRAY'
+        OR EXISTS (SELECT 1 FROM unnest(CAST(json_extract(vb, '$[*]') AS JSON[])) AS e(x) WHERE json_type(x) <> 'ARRAY')
+        THEN 'bad_shape'
+      WHEN json_array_length(vb) >= 2 THEN 'ok'
+      WHEN json_array_length(vb) = 1 THEN 'not_found'
+      ELSE 'bad_shape' END
+    WHEN source = 'gauge' THEN CASE
+      WHEN json_type(vb) <> 'ARRAY' THEN 'bad_shape'
+      WHEN json_array_length(vb) = 0 THEN 'empty'
+      WHEN json_type(vb, '$[0]') <> 'OBJECT' THEN 'bad_shape'
+      WHEN coalesce(json_type(vb, '$[0].data') <> 'ARRAY', true) OR json_array_length(vb, '$[0].data') = 0 THEN 'empty'
+      ELSE 'ok' END
+    ELSE 'bad_shape'
+  END AS status
+FROM (SELECT *, CASE WHEN json_valid(body) THEN body END AS vb FROM payloads)
+"""

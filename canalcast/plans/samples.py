@@ -101,3 +101,34 @@ def submit_samples(spark: SparkSession, tables_dir: str, folder: str | None = No
     table = S.upsert_samples(stored_samples(spark, tables_dir), acc).join(touched, "site_id", "left_semi")
     write_sample_files(spark, table, f"{folder}/sample_files")
     return outcomes
+
+
+# Reference SQL (DuckDB, over the input tables registered as views) for the
+# submission plans; used by the tests to check the Spark plans.
+_TRIM = r"regexp_replace({c}, '^[\s\x{{FEFF}}\x{{a0}}\x{{85}}\x{{2000}}-\x{{200a}}\x{{2028}}\x{{2029}}\x{{202f}}\x{{205f}}\x{{3000}}\x{{1680}}]+|[\s\x{{FEFF}}\x{{a0}}\x{{85}}\x{{2000}}-\x{{200a}}\x{{2028}}\x{{2029}}\x{{202f}}\x{{205f}}\x{{3000}}\x{{1680}}]+$', '', 'g')"
+_NUM = r"CASE WHEN regexp_full_match(t_{c}, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(t_{c} AS DOUBLE) END"
+_SUBMISSION_FIELDS = [
+    "datum", "ss_watertemp_c", "ss_ecoli", "ss_enterococcen", "cyano_observatie", "cyano_microcystins",
+    "ref1_watertemp_c", "ref1_ecoli", "ref1_enterococcen", "ref2_watertemp_c", "ref2_ecoli",
+    "ref2_enterococcen", "ref3_watertemp_c", "ref3_ecoli", "ref3_enterococcen", "notities",
+]
+
+
+def _typed(c: str) -> str:
+    if c == "datum":
+        return (f"CASE WHEN regexp_full_match(t_datum, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+                f"THEN TRY_CAST(t_datum AS DATE) END AS datum")
+    if c == "notities":
+        return "t_notities AS notities"
+    num = _NUM.format(c=c)
+    if c == "cyano_observatie":
+        return f"CASE WHEN ({num}) = floor({num}) THEN TRY_CAST({num} AS INTEGER) END AS cyano_observatie"
+    return f"{num} AS {c}"
+
+
+NORMALIZE_SUBMISSIONS_SQL = (
+    "SELECT site_id, seq, " + ", ".join(_typed(c) for c in _SUBMISSION_FIELDS)
+    + " FROM (SELECT site_id, seq, "
+    + ", ".join(f"nullif({_TRIM.format(c=c)}, '') AS t_{c}" for c in _SUBMISSION_FIELDS)
+    + " FROM submissions)"
+)

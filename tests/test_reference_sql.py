@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from canalcast.plans import gauges, history, payloads
+from canalcast.plans import gauges, history, payloads, samples
 from tests.conftest import assert_same_rows, data_dir, duck, duck_rows, spark_rows
 
 CASES = [
@@ -21,6 +21,16 @@ CASES = [
     ("gauge_readings_scan", payloads.gauge_readings_scan, gauges.GAUGE_READINGS_SCAN_SQL),
     ("resolve_series", gauges.resolve_series, gauges.RESOLVE_SERIES_SQL),
     ("gauge_daily_stats", gauges.gauge_daily_stats, gauges.GAUGE_DAILY_STATS_SQL),
+    ("weather_hourly_scan", payloads.weather_hourly_scan, payloads.WEATHER_HOURLY_SCAN_SQL),
+    ("sunshine_hours", payloads.sunshine_hours, payloads.SUNSHINE_HOURS_SQL),
+    ("forecast_scan", payloads.forecast_scan, payloads.FORECAST_SCAN_SQL),
+    ("series_catalog_scan", payloads.series_catalog_scan, payloads.SERIES_CATALOG_SCAN_SQL),
+    ("conflicting_weather_fetches", payloads.conflicting_weather_fetches, payloads.CONFLICTING_WEATHER_FETCHES_SQL),
+    ("ignored_late_days", payloads.ignored_late_days, payloads.IGNORED_LATE_DAYS_SQL),
+    ("local_date", payloads.local_date, gauges.LOCAL_DATE_SQL),
+    ("coerce_numeric", payloads.coerce_numeric, gauges.COERCE_NUMERIC_SQL),
+    ("usable_payloads", payloads.usable_payloads, payloads.USABLE_PAYLOADS_SQL),
+    ("normalize_submissions", samples.normalize_submissions, samples.NORMALIZE_SUBMISSIONS_SQL),
 ]
 
 
