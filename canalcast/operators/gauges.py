@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from canalcast.columns import GAUGE_COLUMNS, GAUGE_PREFIXES, SITE_DAY
 from canalcast.functions import exact_decimal, round_decimal_half_even, round_half_even
+from canalcast.operators.history import within_range
 from canalcast.operators.selection import earliest_fetch, first_per_key
 
 SERIES_KEY = ["site_id", "station", "parameter"]
@@ -51,16 +52,21 @@ def payload_day_stats(readings: DataFrame, extra: list[str] | None = None) -> Da
     )
 
 
-def gauge_daily_stats(readings: DataFrame, resolved: DataFrame) -> DataFrame:
+def gauge_daily_stats(readings: DataFrame, resolved: DataFrame, ranges: DataFrame | None = None) -> DataFrame:
     """Daily mean, maximum and optional minimum per site, series prefix and day.
 
     Only the readings of the earliest-fetched payload that has readings on a
     day count for that day. The mean is exact (decimal sum divided by the
     count) and, like the extremes, rounded half-even to 3 places. A day whose
     readings are all null keeps a row of nulls; the minimum is null unless the
-    series publishes one.
+    series publishes one. With ``ranges`` (site_id, start_datum, eind_datum)
+    only days inside each site's range are kept; the range is applied to the
+    per-payload day statistics, after readings were reduced map-side.
     """
-    day_stats = earliest_fetch(payload_day_stats(readings), ["site_id", "ts_id", "datum"])
+    per_payload = payload_day_stats(readings)
+    if ranges is not None:
+        per_payload = within_range(per_payload, ranges)
+    day_stats = earliest_fetch(per_payload, ["site_id", "ts_id", "datum"])
     series = resolved.select("site_id", "ts_id", "prefix", "heeft_min")
     return finish_daily_stats(day_stats.join(series, ["site_id", "ts_id"], "inner"))
 

@@ -26,9 +26,7 @@ def resolved_series(spark: SparkSession, tables_dir: str, as_of=None) -> DataFra
 def daily_stats(spark: SparkSession, tables_dir: str, as_of=None, ranges: DataFrame | None = None) -> DataFrame:
     """Gauge statistics per site, prefix and day from payloads fetched by ``as_of``."""
     readings = inputs.gauge_readings(spark, tables_dir, as_of)
-    if ranges is not None:
-        readings = within_range(readings, ranges)
-    return G.gauge_daily_stats(readings, resolved_series(spark, tables_dir, as_of))
+    return G.gauge_daily_stats(readings, resolved_series(spark, tables_dir, as_of), ranges)
 
 
 def resolve_series(spark: SparkSession, tables_dir: str, as_of=inputs.DEFAULT_AS_OF) -> DataFrame:

@@ -30,7 +30,7 @@ def new_days(
     the new days' payload rows are shuffled.
     """
     weather = earliest_weather_days(H.within_range(payloads_weather, ranges))
-    stats = G.gauge_daily_stats(H.within_range(readings, ranges), resolved)
+    stats = G.gauge_daily_stats(readings, resolved, ranges)
     return G.attach_gauges(weather, G.gauges_wide(stats)).select(*NEW_DAY_COLUMNS)
 
 

@@ -11,6 +11,7 @@ from canalcast.operators import weather as W
 from canalcast.operators.history import fetched_by, high_water_mark, rolling_rain
 from canalcast.plans import inputs
 from canalcast.sources import payloads as P
+from canalcast.session import run_folder
 from canalcast.sources.tables import read_payloads
 
 WEATHER_SCAN_COLUMNS = ["site_id", "fetched_at", "datum", *WEATHER_COLUMNS]
@@ -101,9 +102,18 @@ def coerce_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pairs.select("site_id", "ts_id", "fetched_at", "raw", parse_number(F.col("raw")).alias("waarde"))
 
 
-def usable_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Status of every landed response: 'ok' or the reason it is rejected."""
-    return P.classify_payloads(read_payloads(spark, tables_dir))
+def usable_payloads(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Status of every landed response: 'ok' or the reason it is rejected.
+
+    The statuses are written once (``statuses``) and the rejected rows are kept
+    as a quarantine table with their reason (``quarantine``); the statuses are
+    returned as written.
+    """
+    folder = folder or run_folder(spark, "usable_payloads")
+    P.classify_payloads(read_payloads(spark, tables_dir)).write.parquet(f"{folder}/statuses")
+    statuses = spark.read.parquet(f"{folder}/statuses")
+    statuses.where(F.col("status") != "ok").write.parquet(f"{folder}/quarantine")
+    return statuses
 
 
 def weather_with_peak(spark: SparkSession, tables_dir: str) -> DataFrame:

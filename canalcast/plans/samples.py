@@ -31,9 +31,20 @@ def normalize_submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.normalize_submissions(_submissions(spark, tables_dir))
 
 
-def validate_submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Accepted or rejected per submission, with the fields that break form hints."""
-    return S.validate_submissions(_submissions(spark, tables_dir))
+def validate_submissions(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Accepted or rejected per submission, with the fields that break form hints.
+
+    Rejected submissions are kept apart (``rejected``) with their reason and
+    their raw fields, so they can be corrected and submitted again.
+    """
+    folder = folder or run_folder(spark, "validate_submissions")
+    raw = _submissions(spark, tables_dir)
+    checked = S.validate_submissions(raw)
+    checked.write.parquet(f"{folder}/checked")
+    checked = spark.read.parquet(f"{folder}/checked")
+    rejected = checked.where(~F.col("accepted")).select("seq", F.lit("missing or invalid date").alias("reason"))
+    rejected.join(raw.dropDuplicates(["seq"]), "seq", "inner").write.parquet(f"{folder}/rejected")
+    return checked
 
 
 def accepted(spark: SparkSession, tables_dir: str) -> DataFrame:
