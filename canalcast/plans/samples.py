@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from canalcast.columns import SAMPLE_COLUMNS, SITE_DAY
 from canalcast.operators import samples as S
+from canalcast.operators.quality_class import quality_class
+from canalcast.plans.inputs import DEFAULT_AS_OF
 from canalcast.session import run_folder
 from canalcast.sources.samples_csv import parse_sample_files, read_sample_folder, write_sample_files
 from canalcast.sources.tables import read_table
@@ -143,3 +145,8 @@ NORMALIZE_SUBMISSIONS_SQL = (
     + ", ".join(f"nullif({_TRIM.format(c=c)}, '') AS t_{c}" for c in _SUBMISSION_FIELDS)
     + " FROM submissions)"
 )
+
+
+def bathing_water_class(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Bathing-water quality class per site over the last four seasons of samples."""
+    return quality_class(stored_samples(spark, tables_dir), as_of)
