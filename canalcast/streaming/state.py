@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from canalcast.operators.selection import first_per_key
 
 
-def _fs_path(spark: SparkSession, folder: str):
+def fs_path(spark: SparkSession, folder: str):
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(folder)
     return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -25,7 +25,7 @@ def _fs_path(spark: SparkSession, folder: str):
 
 def committed_versions(spark: SparkSession, folder: str) -> list[int]:
     """Batch ids of the committed versions in ``folder``, ascending."""
-    path, fs = _fs_path(spark, folder)
+    path, fs = fs_path(spark, folder)
     if not fs.exists(path):
         return []
     versions = []
