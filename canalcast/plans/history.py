@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from canalcast.columns import NEW_DAY_COLUMNS, ROLLING_COLUMNS, SITE_DAY, STORED_COLUMNS
 from canalcast.functions import compass_label as label_of
+from canalcast.functions import iso_date_text as iso_text
+from canalcast.functions import round_half_even as half_even
 from canalcast.operators import gauges as G
 from canalcast.operators import history as H
 from canalcast.operators.weather import earliest_weather_days
@@ -172,3 +174,28 @@ calendar AS (
 SELECT c.site_id, c.datum FROM calendar c
 ANTI JOIN (SELECT DISTINCT site_id, datum FROM history) h ON h.site_id = c.site_id AND h.datum = c.datum
 """
+
+
+def iso_date_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored dates as the YYYY-MM-DD text the documents publish."""
+    return inputs.history(spark, tables_dir).select(*SITE_DAY, iso_text(F.col("datum")).alias("datum_text"))
+
+
+def round_half_even(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored gauge means rounded half-even to 3 places and rain to 1 place
+    (scale, round to the nearest integer with ties to even, scale back)."""
+    h = inputs.history(spark, tables_dir)
+    return h.select(
+        *SITE_DAY,
+        "neerslag_mm", half_even(F.col("neerslag_mm"), 1).alias("neerslag_mm_1"),
+        "kanaal_peil_gem", half_even(F.col("kanaal_peil_gem"), 3).alias("kanaal_peil_gem_3"),
+    )
+
+
+ISO_DATE_TEXT_SQL = "SELECT site_id, datum, strftime(datum, '%Y-%m-%d') AS datum_text FROM history"
+ROUND_HALF_EVEN_SQL = """
+SELECT site_id, datum,
+  neerslag_mm, round_even(neerslag_mm * 10, 0) / 10 AS neerslag_mm_1,
+  kanaal_peil_gem, round_even(kanaal_peil_gem * 1000, 0) / 1000 AS kanaal_peil_gem_3
+FROM history
+"""

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from canalcast.columns import PEAK_COLUMN, ROLLING_COLUMNS, SITE_DAY, WEATHER_COLUMNS
+from canalcast.columns import WEATHER_FIELDS as P_WEATHER_FIELDS
 from canalcast.functions import compass_label, parse_number, wall_clock_timestamp
+from canalcast.functions import nan_to_null as nan_to_null_column
 from canalcast.operators import weather as W
 from canalcast.operators.history import fetched_by, high_water_mark, rolling_rain
 from canalcast.plans import inputs
@@ -349,3 +351,30 @@ SELECT site_id, source, station, parameter, ts_id, fetched_at,
   END AS status
 FROM (SELECT *, CASE WHEN json_valid(body) THEN body END AS vb FROM payloads)
 """
+
+
+def weather_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Provider weather fields renamed to the published daily columns, per usable
+    weather response and day (no fetch time or derived columns)."""
+    return inputs.weather_days(spark, tables_dir).select(*SITE_DAY, *WEATHER_COLUMNS)
+
+
+def nan_to_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily weather values as published: any NaN the provider sends becomes null.
+
+    JSON bodies may carry bare NaN tokens, which Spark reads as NaN doubles;
+    ``nan_values`` counts how many of a row's 13 measures were NaN before.
+    """
+    w = P._parsed_weather(inputs.payloads_as_of(spark, tables_dir, "weather"))
+    daily = F.col("j.daily")
+    zipped = F.arrays_zip(daily["time"].alias("time"), *[daily[f].alias(c) for f, c in P_WEATHER_FIELDS])
+    rows = P.explode_rows(w, ["site_id", "fetched_at"], F.when(F.col("usable"), zipped)).select(
+        "site_id", "fetched_at", "col.*"
+    )
+    measures = [c for _, c in P_WEATHER_FIELDS]
+    nan_count = sum((F.isnan(F.col(c)).cast("int") for c in measures), F.lit(0))
+    return rows.select(
+        "site_id", "fetched_at", F.col("time").try_cast("date").alias("datum"),
+        *[nan_to_null_column(F.col(c)).alias(c) for c in measures],
+        nan_count.alias("nan_values"),
+    )

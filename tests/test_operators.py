@@ -198,3 +198,14 @@ def test_gauge_body_must_be_an_array(spark):
     body = '{"data":[["2026-03-01T00:00:00.000+01:00",1]]}'
     p = payloads(spark, [("gauge", 1, None, None, "12", T0, body), ("gauge", 1, None, None, "12", T0, f"[{body}]")])
     assert decode_gauge_readings(p).count() == 1
+
+
+def test_nan_in_weather_body_becomes_null(spark):
+    from canalcast.columns import WEATHER_FIELDS
+    from canalcast.sources.payloads import decode_weather_daily
+
+    daily = ",".join(f'"{f}":[NaN]' if f == "precipitation_sum" else f'"{f}":[1.0]' for f, _ in WEATHER_FIELDS)
+    body = '{"daily":{"time":["2026-03-01"],' + daily + '},"hourly":{"time":["2026-03-01T00:00"],"precipitation":[NaN]}}'
+    rows = decode_weather_daily(payloads(spark, [("weather", 1, None, None, None, T0, body)])).collect()
+    assert len(rows) == 1
+    assert rows[0].neerslag_mm is None and rows[0].neerslag_max_mm_per_uur is None and rows[0].regen_mm == 1.0

@@ -31,6 +31,8 @@ CASES = [
     ("coerce_numeric", payloads.coerce_numeric, gauges.COERCE_NUMERIC_SQL),
     ("usable_payloads", payloads.usable_payloads, payloads.USABLE_PAYLOADS_SQL),
     ("normalize_submissions", samples.normalize_submissions, samples.NORMALIZE_SUBMISSIONS_SQL),
+    ("iso_date_text", history.iso_date_text, history.ISO_DATE_TEXT_SQL),
+    ("round_half_even", history.round_half_even, history.ROUND_HALF_EVEN_SQL),
 ]
 
 
