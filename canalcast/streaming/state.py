@@ -1,39 +1,42 @@
 """Versioned keyed state for streams: the best row per key after each batch.
 
 State is a folder of Parquet versions ``v=<batch id>``. Batch ``n`` reads the
-latest committed version before ``n`` (a version counts once the writer's
-``_SUCCESS`` marker exists), merges its own rows, keeps the best row per key
+latest committed version before ``n``, merges its own rows, keeps the best row per key
 and writes ``v=<n>``. Replaying batch ``n`` reads the same input version and
 rewrites the same output, so it changes nothing.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from canalcast.operators.selection import first_per_key
 
 
-def fs_path(spark: SparkSession, folder: str):
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+def read_if_present(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The Parquet data under ``folder``, or None when nothing was written there yet."""
+    try:
+        return spark.read.parquet(folder)
+    except AnalysisException:
+        return None
 
 
 def committed_versions(spark: SparkSession, folder: str) -> list[int]:
-    """Batch ids of the committed versions in ``folder``, ascending."""
-    path, fs = fs_path(spark, folder)
-    if not fs.exists(path):
+    """Batch ids of the committed versions in ``folder``, ascending.
+
+    Only committed output is listed: a write in progress keeps its files under
+    ``_temporary``, which is not part of the table.
+    """
+    table = read_if_present(spark, folder)
+    if table is None:
         return []
-    versions = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
-            versions.append(int(name[2:]))
-    return sorted(versions)
+    found = (re.search(r"/v=([0-9]+)/", path) for path in table.inputFiles())
+    return sorted({int(m.group(1)) for m in found if m})
 
 
 def read_version_before(spark: SparkSession, folder: str, batch_id: int, schema: T.StructType) -> DataFrame:
