@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from canalcast.columns import (
     PUBLISHED_COLUMNS,
-    ROLLING_COLUMNS,
     SAMPLE_COLUMNS,
     SITE_DAY,
     STORED_COLUMNS,

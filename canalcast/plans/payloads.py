@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from canalcast.columns import PEAK_COLUMN, ROLLING_COLUMNS, SITE_DAY, WEATHER_COLUMNS
-from canalcast.columns import WEATHER_FIELDS as P_WEATHER_FIELDS
+from canalcast.columns import PEAK_COLUMN, ROLLING_COLUMNS, SITE_DAY, WEATHER_COLUMNS, WEATHER_FIELDS
 from canalcast.functions import compass_label, parse_number, wall_clock_timestamp
 from canalcast.functions import nan_to_null as nan_to_null_column
 from canalcast.operators import weather as W
@@ -367,11 +366,11 @@ def nan_to_null(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     w = P._parsed_weather(inputs.payloads_as_of(spark, tables_dir, "weather"))
     daily = F.col("j.daily")
-    zipped = F.arrays_zip(daily["time"].alias("time"), *[daily[f].alias(c) for f, c in P_WEATHER_FIELDS])
+    zipped = F.arrays_zip(daily["time"].alias("time"), *[daily[f].alias(c) for f, c in WEATHER_FIELDS])
     rows = P.explode_rows(w, ["site_id", "fetched_at"], F.when(F.col("usable"), zipped)).select(
         "site_id", "fetched_at", "col.*"
     )
-    measures = [c for _, c in P_WEATHER_FIELDS]
+    measures = [c for _, c in WEATHER_FIELDS]
     nan_count = sum((F.isnan(F.col(c)).cast("int") for c in measures), F.lit(0))
     return rows.select(
         "site_id", "fetched_at", F.col("time").try_cast("date").alias("datum"),

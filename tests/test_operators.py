@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from canalcast.columns import SAMPLE_COLUMNS, STORED_COLUMNS, column_type
 from canalcast.operators import gauges as G
