@@ -56,7 +56,7 @@ def run_daily_refresh(spark: SparkSession, tables_dir: str, out_dir: str, as_of=
     - ``samples/as_of=<date>``: the typed sample table read from the sample files,
     - ``history/as_of=<date>``: the new history version (stored layout),
     - ``published/as_of=<date>``: published rows (with trailing sums and labels),
-    - ``quarantine``: payloads fetched by ``as_of`` that are not usable, with status,
+    - ``quarantine/as_of=<date>``: payloads fetched by ``as_of`` that are not usable, with status,
     - ``documents``: one JSON document per site,
     - ``counts``: stored, sample, new and published row counts per site.
 
@@ -72,7 +72,7 @@ def run_daily_refresh(spark: SparkSession, tables_dir: str, out_dir: str, as_of=
     pub.select(*STORED_COLUMNS).write.mode("overwrite").parquet(f"{out_dir}/history/as_of={day}")
 
     statuses = classify_payloads(read_payloads(spark, tables_dir).where(H.fetched_by(as_of)))
-    statuses.where(F.col("status") != "ok").write.mode("append").parquet(f"{out_dir}/quarantine")
+    statuses.where(F.col("status") != "ok").write.mode("overwrite").parquet(f"{out_dir}/quarantine/as_of={day}")
 
     forecast = current_forecast(_forecast(spark, tables_dir), as_of)
     docs = site_documents(inputs.sites(spark, tables_dir), pub, samples, forecast, as_of)
@@ -86,7 +86,7 @@ def run_daily_refresh(spark: SparkSession, tables_dir: str, out_dir: str, as_of=
         "history": spark.read.parquet(f"{out_dir}/history/as_of={day}"),
         "counts": spark.read.parquet(f"{out_dir}/counts/as_of={day}"),
         "documents": f"{out_dir}/documents",
-        "quarantine": f"{out_dir}/quarantine",
+        "quarantine": f"{out_dir}/quarantine/as_of={day}",
     }
 
 
@@ -118,8 +118,10 @@ def refresh_counts(spark: SparkSession, tables_dir: str, as_of=inputs.DEFAULT_AS
 def first_load(spark: SparkSession, tables_dir: str, as_of=inputs.DEFAULT_AS_OF, history_dir: str | None = None) -> DataFrame:
     """Initial 90-day load of sites without stored history, from landed payloads only.
 
-    Appends the loaded days (stored layout) to ``history_dir`` and returns the
-    published rows of those sites.
+    Appends the loaded days (stored layout) to the history table in
+    ``history_dir`` as the partition ``first_load=<as_of>``, written with
+    overwrite so that running the load again for the same date replaces it
+    instead of adding rows. Returns the published rows of those sites.
     """
     stored = inputs.history(spark, tables_dir)
     sites = inputs.sites(spark, tables_dir).join(stored.select("site_id"), "site_id", "left_anti")
@@ -132,7 +134,8 @@ def first_load(spark: SparkSession, tables_dir: str, as_of=inputs.DEFAULT_AS_OF,
     )
     published = H.publish_days(H.with_columns(days, STORED_COLUMNS), stored_samples(spark, tables_dir))
     history_dir = history_dir or f"{run_folder(spark, 'first_load')}/history"
-    published.select(*STORED_COLUMNS).write.mode("append").parquet(history_dir)
+    day = str(H.as_date(as_of))
+    published.select(*STORED_COLUMNS).write.mode("overwrite").parquet(f"{history_dir}/first_load={day}")
     return published
 
 
