@@ -1,6 +1,6 @@
 """Column names and types of the published daily tables.
 
-Column names are the published (Dutch) contract of the site documents, so they
+Column names are the published (Dutch) format of the site documents, so they
 stay as they are: *datum* date, *neerslag* precipitation, *peil* water level,
 *afvoer* discharge, *gem* mean, *metingen* samples, *notities* notes.
 """
