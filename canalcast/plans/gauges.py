@@ -10,6 +10,7 @@ from canalcast.operators import gauges as G
 from canalcast.operators.history import missing_range, within_range
 from canalcast.operators.weather import earliest_weather_days
 from canalcast.plans import inputs
+from canalcast.plans.payloads import USABLE_PAYLOADS_SQL
 from canalcast.sources.payloads import classify_payloads
 
 # Percentiles of gauge levels, and the accuracy of the approximate quantiles
@@ -242,3 +243,46 @@ FROM (
        range(CAST(n AS BIGINT)) AS r(i)
 )
 """
+GAUGES_WIDE_SQL = f"""
+SELECT site_id, datum,
+  max(CASE WHEN prefix = 'kanaal_afvoer' THEN gem END) AS kanaal_afvoer_gem,
+  max(CASE WHEN prefix = 'kanaal_afvoer' THEN max END) AS kanaal_afvoer_max,
+  max(CASE WHEN prefix = 'kanaal_afvoer' THEN min END) AS kanaal_afvoer_min,
+  max(CASE WHEN prefix = 'kanaal_peil' THEN gem END) AS kanaal_peil_gem,
+  max(CASE WHEN prefix = 'kanaal_peil' THEN max END) AS kanaal_peil_max,
+  max(CASE WHEN prefix = 'opw_peil' THEN gem END) AS opw_peil_gem,
+  max(CASE WHEN prefix = 'opw_peil' THEN max END) AS opw_peil_max,
+  max(CASE WHEN prefix = 'afw_peil' THEN gem END) AS afw_peil_gem,
+  max(CASE WHEN prefix = 'afw_peil' THEN max END) AS afw_peil_max
+FROM ({GAUGE_DAILY_STATS_SQL})
+GROUP BY site_id, datum
+"""
+_STATUSES_AS_OF_SQL = USABLE_PAYLOADS_SQL.replace(
+    "FROM payloads)", "FROM payloads WHERE fetched_at < TIMESTAMPTZ '2026-04-01 00:00:00+00')"
+)
+SERIES_FETCH_STATUS_SQL = f"""
+WITH config AS (SELECT DISTINCT site_id, prefix, station, parameter FROM series_config),
+cut AS (SELECT * FROM payloads WHERE fetched_at < TIMESTAMPTZ '2026-04-01 00:00:00+00'),
+catalog_counts AS (
+  SELECT site_id, station, parameter, count(*) AS n FROM cut WHERE source = 'catalog' GROUP BY ALL
+),
+resolved AS (SELECT site_id, prefix, ts_id FROM ({RESOLVE_SERIES_SQL})),
+statuses AS (SELECT * FROM ({_STATUSES_AS_OF_SQL})),
+gauge_counts AS (
+  SELECT site_id, ts_id, count(*) AS n, count(*) FILTER (WHERE status = 'ok') AS ok
+  FROM statuses WHERE source = 'gauge' GROUP BY ALL
+),
+days AS (
+  SELECT site_id, ts_id, count(DISTINCT datum) AS n
+  FROM ({GAUGE_READINGS_SQL}) WHERE fetched_at < TIMESTAMPTZ '2026-04-01 00:00:00+00' GROUP BY ALL
+)
+SELECT c.site_id, c.prefix, coalesce(cc.n, 0) AS catalog_rows, r.ts_id,
+  CASE WHEN r.ts_id IS NULL THEN 0 ELSE coalesce(g.n, 0) END AS gauge_rows,
+  CASE WHEN r.ts_id IS NULL THEN 0 ELSE coalesce(g.ok, 0) END AS usable_rows,
+  CASE WHEN r.ts_id IS NULL THEN 0 ELSE coalesce(d.n, 0) END AS reading_days
+FROM config c
+LEFT JOIN catalog_counts cc USING (site_id, station, parameter)
+LEFT JOIN resolved r USING (site_id, prefix)
+LEFT JOIN gauge_counts g ON g.site_id = c.site_id AND g.ts_id = r.ts_id
+LEFT JOIN days d ON d.site_id = c.site_id AND d.ts_id = r.ts_id
+"""

@@ -377,3 +377,18 @@ def nan_to_null(spark: SparkSession, tables_dir: str) -> DataFrame:
         *[nan_to_null_column(F.col(c)).alias(c) for c in measures],
         nan_count.alias("nan_values"),
     )
+WEATHER_WITH_PEAK_SQL = f"""
+SELECT d.* EXCLUDE (body), h.peak AS neerslag_max_mm_per_uur
+FROM ({WEATHER_DAYS_SQL}) d LEFT JOIN ({HOURLY_PEAKS_SQL}) h
+  ON h.site_id = d.site_id AND h.fetched_at = d.fetched_at AND h.body = d.body AND h.datum = d.datum
+"""
+_FORECAST_WITH_BODY_SQL = FORECAST_SCAN_SQL.replace(
+    "SELECT site_id, fetched_at, CAST(i AS INTEGER) AS pos", "SELECT body, site_id, fetched_at, CAST(i AS INTEGER) AS pos"
+)
+FORECAST_HORIZON_SQL = f"""
+SELECT * EXCLUDE (body, rk) FROM (
+  SELECT *, dense_rank() OVER (PARTITION BY site_id ORDER BY fetched_at DESC, body) AS rk
+  FROM ({_FORECAST_WITH_BODY_SQL})
+  WHERE fetched_at < TIMESTAMPTZ '2026-04-01 00:00:00+00'
+) WHERE rk = 1 AND pos < 7
+"""

@@ -150,3 +150,12 @@ NORMALIZE_SUBMISSIONS_SQL = (
 def bathing_water_class(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Bathing-water quality class per site over the last four seasons of samples."""
     return quality_class(stored_samples(spark, tables_dir), as_of)
+SUPERSEDED_SUBMISSIONS_SQL = f"""
+WITH accepted AS (
+  SELECT DISTINCT site_id, seq, datum FROM ({NORMALIZE_SUBMISSIONS_SQL}) WHERE datum IS NOT NULL
+),
+winners AS (SELECT site_id, datum, max(seq) AS replaced_by FROM accepted GROUP BY site_id, datum)
+SELECT a.site_id, a.datum, a.seq, w.replaced_by
+FROM accepted a JOIN winners w USING (site_id, datum)
+WHERE a.seq < w.replaced_by
+"""

@@ -33,6 +33,11 @@ CASES = [
     ("normalize_submissions", samples.normalize_submissions, samples.NORMALIZE_SUBMISSIONS_SQL),
     ("iso_date_text", history.iso_date_text, history.ISO_DATE_TEXT_SQL),
     ("round_half_even", history.round_half_even, history.ROUND_HALF_EVEN_SQL),
+    ("weather_with_peak", payloads.weather_with_peak, payloads.WEATHER_WITH_PEAK_SQL),
+    ("forecast_horizon", payloads.forecast_horizon, payloads.FORECAST_HORIZON_SQL),
+    ("gauges_wide", gauges.gauges_wide, gauges.GAUGES_WIDE_SQL),
+    ("series_fetch_status", gauges.series_fetch_status, gauges.SERIES_FETCH_STATUS_SQL),
+    ("superseded_submissions", samples.superseded_submissions, samples.SUPERSEDED_SUBMISSIONS_SQL),
 ]
 
 
