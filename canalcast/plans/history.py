@@ -13,7 +13,8 @@ from canalcast.operators import gauges as G
 from canalcast.operators import history as H
 from canalcast.operators.weather import earliest_weather_days
 from canalcast.plans import inputs
-from canalcast.plans.gauges import resolved_series
+from canalcast.plans.gauges import GAUGE_READINGS_SQL, GAUGES_WIDE_SQL, resolved_series
+from canalcast.plans.payloads import HOURLY_PEAKS_SQL, WEATHER_DAYS_SQL
 from canalcast.plans.samples import stored_samples
 
 
@@ -199,3 +200,46 @@ SELECT site_id, datum,
   kanaal_peil_gem, round_even(kanaal_peil_gem * 1000, 0) / 1000 AS kanaal_peil_gem_3
 FROM history
 """
+
+
+def _fetched_by_2026_03_31(sql: str) -> str:
+    """The same SQL over payloads fetched on or before 2026-03-31 (UTC)."""
+    return sql.replace(
+        "FROM payloads", "FROM (SELECT * FROM payloads WHERE fetched_at < TIMESTAMPTZ '2026-04-01 00:00:00+00')"
+    )
+
+
+def _weather_with_gauges_sql(weather_days: str, peaks: str, wide: str) -> str:
+    measures = ", ".join(f"d.{c}" for c in NEW_DAY_COLUMNS[2:15])
+    gauges = ", ".join(f"g.{c}" for c in NEW_DAY_COLUMNS[16:])
+    return f"""
+WITH first_days AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY site_id, datum ORDER BY fetched_at, body) AS rn FROM ({weather_days})
+  ) WHERE rn = 1
+)
+SELECT d.site_id, d.datum, {measures}, h.peak AS neerslag_max_mm_per_uur, {gauges}
+FROM first_days d
+LEFT JOIN ({peaks}) h ON h.site_id = d.site_id AND h.fetched_at = d.fetched_at AND h.body = d.body AND h.datum = d.datum
+LEFT JOIN ({wide}) g ON g.site_id = d.site_id AND g.datum = d.datum
+"""
+
+
+WEATHER_WITH_GAUGES_SQL = _weather_with_gauges_sql(WEATHER_DAYS_SQL, HOURLY_PEAKS_SQL, GAUGES_WIDE_SQL)
+NEW_SITE_DAYS_SQL = f"""
+SELECT n.* FROM ({_weather_with_gauges_sql(
+    _fetched_by_2026_03_31(WEATHER_DAYS_SQL), _fetched_by_2026_03_31(HOURLY_PEAKS_SQL),
+    _fetched_by_2026_03_31(GAUGES_WIDE_SQL))}) n
+JOIN ({MISSING_RANGE_SQL}) r ON r.site_id = n.site_id AND n.datum BETWEEN r.start_datum AND r.eind_datum
+"""
+DATE_RANGE_FILTER_SQL = f"""
+SELECT g.site_id, g.ts_id, g.fetched_at, g.datum_uur, g.datum, g.waarde
+FROM ({GAUGE_READINGS_SQL}) g
+JOIN ({MISSING_RANGE_SQL}) r ON r.site_id = g.site_id AND g.datum BETWEEN r.start_datum AND r.eind_datum
+"""
+UNION_BY_NAME_SQL = f"""
+SELECT {", ".join(STORED_COLUMNS)}, 'stored' AS origin FROM history
+UNION ALL
+SELECT {", ".join(NEW_DAY_COLUMNS)}, {", ".join(f"NULL AS {c}" for c in STORED_COLUMNS[len(NEW_DAY_COLUMNS):])}, 'new' AS origin
+FROM ({NEW_SITE_DAYS_SQL})
+"""

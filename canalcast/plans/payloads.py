@@ -392,3 +392,24 @@ SELECT * EXCLUDE (body, rk) FROM (
   WHERE fetched_at < TIMESTAMPTZ '2026-04-01 00:00:00+00'
 ) WHERE rk = 1 AND pos < 7
 """
+DAILY_RAIN_SUMMARY_SQL = f"""
+WITH first_days AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY site_id, datum ORDER BY fetched_at, body) AS rn
+    FROM ({WEATHER_DAYS_SQL})
+  ) WHERE rn = 1
+), days AS (
+  SELECT d.*, h.peak FROM first_days d LEFT JOIN ({HOURLY_PEAKS_SQL}) h
+    ON h.site_id = d.site_id AND h.fetched_at = d.fetched_at AND h.body = d.body AND h.datum = d.datum
+)
+SELECT site_id, datum, neerslag_mm, peak AS neerslag_max_mm_per_uur,
+  CAST(round_even(sum(CAST(neerslag_mm AS DECIMAL(38, 10))) OVER (PARTITION BY site_id ORDER BY datum ROWS BETWEEN CURRENT ROW AND CURRENT ROW), 1) AS DOUBLE) AS neerslag_24u_mm,
+  CAST(round_even(sum(CAST(neerslag_mm AS DECIMAL(38, 10))) OVER (PARTITION BY site_id ORDER BY datum ROWS BETWEEN 1 PRECEDING AND CURRENT ROW), 1) AS DOUBLE) AS neerslag_48u_mm,
+  CAST(round_even(sum(CAST(neerslag_mm AS DECIMAL(38, 10))) OVER (PARTITION BY site_id ORDER BY datum ROWS BETWEEN 2 PRECEDING AND CURRENT ROW), 1) AS DOUBLE) AS neerslag_72u_mm,
+  zonneschijn_uur,
+  CASE WHEN windrichting_graden IS NULL OR NOT isfinite(windrichting_graden) THEN ''
+       ELSE ['N', 'NO', 'O', 'ZO', 'Z', 'ZW', 'W', 'NW'][
+         CAST(((CAST(round_even(windrichting_graden / 45, 0) AS BIGINT) % 8) + 8) % 8 AS INTEGER) + 1]
+  END AS windrichting_naam
+FROM days
+"""

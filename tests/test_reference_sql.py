@@ -38,6 +38,11 @@ CASES = [
     ("gauges_wide", gauges.gauges_wide, gauges.GAUGES_WIDE_SQL),
     ("series_fetch_status", gauges.series_fetch_status, gauges.SERIES_FETCH_STATUS_SQL),
     ("superseded_submissions", samples.superseded_submissions, samples.SUPERSEDED_SUBMISSIONS_SQL),
+    ("weather_with_gauges", gauges.weather_with_gauges, history.WEATHER_WITH_GAUGES_SQL),
+    ("new_site_days", history.new_site_days, history.NEW_SITE_DAYS_SQL),
+    ("date_range_filter", gauges.date_range_filter, history.DATE_RANGE_FILTER_SQL),
+    ("union_by_name", history.union_by_name, history.UNION_BY_NAME_SQL),
+    ("daily_rain_summary", payloads.daily_rain_summary, payloads.DAILY_RAIN_SUMMARY_SQL),
 ]
 
 
