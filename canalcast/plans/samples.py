@@ -159,3 +159,33 @@ SELECT a.site_id, a.datum, a.seq, w.replaced_by
 FROM accepted a JOIN winners w USING (site_id, datum)
 WHERE a.seq < w.replaced_by
 """
+
+
+def _warning_sql(c: str) -> str:
+    num = _NUM.format(c=c)
+    exact = f"TRY_CAST(CAST({num} AS VARCHAR) AS DECIMAL(38, 18))"
+
+    def more_decimals(places: int) -> str:
+        scaled = f"({exact} * {10 ** places})"
+        return f"coalesce({scaled} <> floor({scaled}), false)"
+
+    bad = f"({num}) IS NULL"
+    if c in ("ss_watertemp_c", "ref1_watertemp_c", "ref2_watertemp_c", "ref3_watertemp_c"):
+        bad += f" OR {more_decimals(1)}"
+    elif c.endswith("_ecoli") or c.endswith("_enterococcen"):
+        bad += f" OR {more_decimals(0)}"
+    elif c == "cyano_microcystins":
+        bad += f" OR {more_decimals(2)}"
+    elif c == "cyano_observatie":
+        bad += f" OR ({num}) NOT IN (0, 1)"
+    return f"CASE WHEN t_{c} IS NOT NULL AND ({bad}) THEN '{c}' END"
+
+
+VALIDATE_SUBMISSIONS_SQL = (
+    "SELECT site_id, seq, regexp_full_match(coalesce(t_datum, ''), '[0-9]{4}-[0-9]{2}-[0-9]{2}') "
+    "AND TRY_CAST(t_datum AS DATE) IS NOT NULL AS accepted, "
+    "list_filter([" + ", ".join(_warning_sql(c) for c in _SUBMISSION_FIELDS[1:-1]) + "], lambda x: x IS NOT NULL) AS warnings "
+    "FROM (SELECT DISTINCT ON (seq) site_id, seq, "
+    + ", ".join(f"nullif({_TRIM.format(c=c)}, '') AS t_{c}" for c in _SUBMISSION_FIELDS)
+    + " FROM submissions)"
+)

@@ -43,6 +43,7 @@ CASES = [
     ("date_range_filter", gauges.date_range_filter, history.DATE_RANGE_FILTER_SQL),
     ("union_by_name", history.union_by_name, history.UNION_BY_NAME_SQL),
     ("daily_rain_summary", payloads.daily_rain_summary, payloads.DAILY_RAIN_SUMMARY_SQL),
+    ("validate_submissions", samples.validate_submissions, samples.VALIDATE_SUBMISSIONS_SQL),
 ]
 
 
