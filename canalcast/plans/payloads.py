@@ -413,3 +413,7 @@ SELECT site_id, datum, neerslag_mm, peak AS neerslag_max_mm_per_uur,
   END AS windrichting_naam
 FROM days
 """
+DEDUPE_KEEP_FIRST_SQL = f"""
+SELECT site_id, datum, fetched_at, {", ".join(c for _, c in _WEATHER_MEASURES)}
+FROM ({EARLIEST_WEATHER_DAYS_SQL})
+"""

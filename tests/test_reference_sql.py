@@ -9,7 +9,7 @@ from tests.conftest import assert_same_rows, data_dir, duck, duck_rows, spark_ro
 
 CASES = [
     ("weather_daily_scan", payloads.weather_daily_scan, payloads.WEATHER_DAILY_SCAN_SQL),
-    ("dedupe_keep_first", payloads.dedupe_keep_first, payloads.EARLIEST_WEATHER_DAYS_SQL),
+    ("dedupe_keep_first", payloads.dedupe_keep_first, payloads.DEDUPE_KEEP_FIRST_SQL),
     ("daily_peak_rain", payloads.daily_peak_rain, payloads.DAILY_PEAK_RAIN_SQL),
     ("high_water_mark", history.high_water_mark, history.HIGH_WATER_MARK_SQL),
     ("missing_range", history.missing_range, history.MISSING_RANGE_SQL),
