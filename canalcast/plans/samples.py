@@ -189,3 +189,10 @@ VALIDATE_SUBMISSIONS_SQL = (
     + ", ".join(f"nullif({_TRIM.format(c=c)}, '') AS t_{c}" for c in _SUBMISSION_FIELDS)
     + " FROM submissions)"
 )
+SUBMIT_SAMPLES_SQL = f"""
+SELECT v.site_id, v.seq,
+  CASE WHEN NOT v.accepted THEN 'rejected' WHEN s.seq IS NOT NULL THEN 'superseded' ELSE 'applied' END AS outcome,
+  v.warnings
+FROM ({VALIDATE_SUBMISSIONS_SQL}) v
+LEFT JOIN ({SUPERSEDED_SUBMISSIONS_SQL}) s ON s.seq = v.seq
+"""

@@ -44,6 +44,7 @@ CASES = [
     ("union_by_name", history.union_by_name, history.UNION_BY_NAME_SQL),
     ("daily_rain_summary", payloads.daily_rain_summary, payloads.DAILY_RAIN_SUMMARY_SQL),
     ("validate_submissions", samples.validate_submissions, samples.VALIDATE_SUBMISSIONS_SQL),
+    ("submit_samples", samples.submit_samples, samples.SUBMIT_SAMPLES_SQL),
 ]
 
 
