@@ -11,10 +11,10 @@ matched on whole segments:
 - A segment is indexed by its exact tokens, or by its tokens and all variants with one
   token deleted, which stands for two exact segments. Per band, a cost model weighs the
   number of index entries against chance matches and allocates the two kinds.
-- Every matching pair is verified with its real sets, unless both are already connected.
 
-Equal sets are merged first. Within an index entry all sets are first compared with one
-of them; only pairs that are still in different components are compared directly.
+Equal sets are merged first. The sets under one index entry are compared exactly with the
+smallest of them, their hub. From the differences to the hub follows which of them are
+similar to each other, so a large group of near-copies is never expanded into all pairs.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ from canalcast.session import checkpoint_root
 
 SHINGLE_WORDS = 3
 THRESHOLD_PERCENT = 90
-CHANCE_MATCH_COST = 1000.0
+CHANCE_MATCH_COST = 50.0
 _LOW = np.uint64(0xFFFFFFFF)
 _HALF = np.uint64(32)
 
@@ -135,23 +135,72 @@ def _index(words: int, percent: int):
     return index
 
 
-def _verify(words: int, percent: int):
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            similar = []
-            for a, b in zip(shingle_sets(batch["text_a"], words), shingle_sets(batch["text_b"], words)):
-                common = len(np.intersect1d(a, b, assume_unique=True))
-                similar.append(100 * common >= percent * (len(a) + len(b) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
-
-    return verify
-
+def _differences(words: int):
+    """For pairs of texts, the shingles that only one of both has."""
 
-def _similar_pairs(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Those of the candidate pairs (a, b) whose sets really are similar enough."""
-    for side in ("a", "b"):
-        pairs = pairs.join(texts.select(F.col("doc_id").alias(side), F.col("text").alias(f"text_{side}")), side)
-    return pairs.select("a", "b", "text_a", "text_b").mapInArrow(_verify(words, percent), "a long, b long")
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, apart = [], []
+            for hub, one in zip(shingle_sets(batch["text_hub"], words), shingle_sets(batch["text_one"], words)):
+                sizes.append((len(hub), len(one)))
+                apart.append(np.setxor1d(hub, one, assume_unique=True).view(np.int64))
+            sizes = np.array(sizes, np.int64).reshape(-1, 2)
+            columns = [batch["hub"], batch["one"], pa.array(sizes[:, 0]), pa.array(sizes[:, 1])]
+            columns.append(pa.array(apart, pa.list_(pa.int64())))
+            yield pa.RecordBatch.from_arrays(columns, ["hub", "one", "hub_size", "size", "apart"])
+
+    return compare
+
+
+def _links_within(stars: DataFrame, percent: int) -> DataFrame:
+    """Links between sets that were each compared with the same hub, without trying all pairs.
+
+    Two sets differ where their differences from a third set differ. As the third set this
+    takes the majority of the group: what most members have and the hub lacks, or the other
+    way round, is turned over. Members that share no difference can then only be similar if
+    both are near the majority, so links to the nearest member join them all; every other
+    link is between members that share differences, which are few.
+    """
+    own = stars.select("hub", F.col("hub").alias("one"), F.col("hub_size").alias("size")).distinct()
+    members = stars.select("hub", "one", "size").union(own)
+    apart = stars.select("hub", "one", F.explode("apart").alias("token"))
+    groups = members.groupBy("hub").agg(F.count("*").alias("members"))
+    usual = apart.groupBy("hub", "token").agg(F.count("*").alias("n")).join(groups, "hub").where("2 * n > members")
+    usual = usual.select("hub", "token")
+    turned = members.select("hub", "one").join(usual, "hub").select("hub", "one", "token")
+    marked = apart.withColumn("side", F.lit(1)).union(turned.withColumn("side", F.lit(2)))
+    own_marks = marked.groupBy("hub", "one", "token").agg(F.count("*").alias("sides")).where("sides = 1")
+    spread = own_marks.groupBy("hub", "token").agg(F.count("*").alias("n"))
+    ranked = own_marks.join(spread, ["hub", "token"]).groupBy("hub", "one").agg(
+        F.sort_array(F.collect_list(F.struct("n", "token"))).alias("marks")
+    )
+    gap = (100 + percent) * F.size("marks") - (100 - percent) * F.col("size")
+    members = (
+        members.join(ranked, ["hub", "one"], "left")
+        .withColumn("marks", F.coalesce(F.col("marks.token"), F.array().cast("array<long>")))
+        .withColumn("gap", gap)
+    )
+    nearest = members.groupBy("hub").agg(F.min(F.struct("gap", "one")).alias("nearest"))
+    members = members.join(nearest, "hub").withColumn("joined", F.expr("gap + nearest.gap <= 0")).checkpoint()
+    near = members.where("joined and one != nearest.one").select(F.col("nearest.one").alias("a"), F.col("one").alias("b"))
+
+    # Of two similar sets, the one with fewer differences shares one of its H / 2 + 1 rarest
+    # with the H + 1 rarest of the other, H being the most that similar sets of the size differ in.
+    most = (F.col("size") + F.floor(F.col("size") * 100 / percent)) * (100 - percent) / (100 + percent)
+    sized = members.select("hub", "one", "joined", F.size("marks").alias("n"), "marks", F.floor(most).cast("int").alias("most"))
+    few = sized.select(
+        "hub", F.col("one").alias("other"), F.col("joined").alias("other_joined"), F.col("n").alias("other_n"),
+        F.explode(F.slice("marks", 1, F.floor(F.col("most") / 2).cast("int") + 1)).alias("token"),
+    )
+    many = sized.select("hub", "one", "joined", "n", F.explode(F.slice("marks", 1, F.col("most") + 1)).alias("token"))
+    fewer = (F.col("other_n") < F.col("n")) | ((F.col("other_n") == F.col("n")) & (F.col("other") < F.col("one")))
+    pairs = many.join(few, ["hub", "token"]).where(fewer & ~(F.col("joined") & F.col("other_joined")))
+    pairs = pairs.select("hub", "one", "other").distinct()
+    other = members.select("hub", F.col("one").alias("other"), F.col("gap").alias("other_gap"), F.col("marks").alias("other_marks"))
+    pairs = pairs.join(members.select("hub", "one", "gap", "marks"), ["hub", "one"]).join(other, ["hub", "other"])
+    common = F.size(F.array_intersect("marks", "other_marks"))
+    pairs = pairs.where(F.col("gap") + F.col("other_gap") <= 2 * (100 + percent) * common)
+    return near.union(pairs.select("one", "other"))
 
 
 def similar_document_groups(
@@ -175,25 +224,20 @@ def similar_document_groups(
         .agg(F.min("doc_id").alias("class_id"), F.first("entries").alias("entries"))
     )
     entries = classes.where("class_id is not null").select("class_id", F.explode("entries").alias("entry"))
-    shared = entries.groupBy("entry").agg(F.min("class_id").alias("hub"), F.max("class_id").alias("last"))
-    shared = entries.join(shared.where("hub < last"), "entry").select("entry", "hub", "class_id").checkpoint()
-
-    near = shared.where("hub != class_id").select(F.col("hub").alias("a"), F.col("class_id").alias("b")).distinct().checkpoint()
+    shared = entries.groupBy("entry").count().where("count > 1").select("entry")
+    shared = entries.join(shared, "entry").checkpoint()
+    shared = shared.join(shared.groupBy("entry").agg(F.min("class_id").alias("hub")), "entry")
+    pairs = shared.where("hub != class_id").select("hub", F.col("class_id").alias("one")).distinct()
     wanted = shared.select(F.col("class_id").alias("doc_id")).distinct()
-    texts = docs.join(wanted, "doc_id").dropDuplicates(["doc_id"]).checkpoint()
-    links = _similar_pairs(near, texts, words, percent).checkpoint()
-
-    groups = connected_components(links)
-    named = shared.where("hub != class_id").join(groups, F.col("class_id") == F.col("node"), "left")
-    named = named.select("entry", "class_id", F.coalesce("component", "class_id").alias("component"))
-    open_entries = named.groupBy("entry").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    named = named.join(open_entries.select("entry"), "entry").checkpoint()
-    other = named.toDF("entry", "b", "other")
-    apart = named.join(other, "entry").where("class_id < b and component != other")
-    apart = apart.select(F.col("class_id").alias("a"), "b").distinct().join(near, ["a", "b"], "left_anti")
-    more = _similar_pairs(apart, texts, words, percent).checkpoint()
-    if not more.isEmpty():
-        groups = connected_components(links.union(more))
+    texts = docs.join(wanted, "doc_id").dropDuplicates(["doc_id"])
+    for side in ("hub", "one"):
+        pairs = pairs.join(texts.select(F.col("doc_id").alias(side), F.col("text").alias(f"text_{side}")), side)
+    schema = "hub long, one long, hub_size long, size long, apart array<long>"
+    stars = pairs.select("hub", "one", "text_hub", "text_one").mapInArrow(_differences(words), schema).checkpoint()
+    similar = (100 + percent) * F.size("apart") <= (100 - percent) * (F.col("hub_size") + F.col("size"))
+    links = stars.where(similar).select(F.col("hub").alias("a"), F.col("one").alias("b"))
+    unsettled = stars.join(stars.where(~similar).select("hub").distinct(), "hub")
+    groups = connected_components(links.union(_links_within(unsettled, percent)))
 
     classes = classes.select("key_a", "key_b", "class_id").join(groups, F.col("class_id") == F.col("node"), "left")
     classes = classes.select("key_a", "key_b", F.coalesce("component", "class_id").alias("component"))
