@@ -9,8 +9,9 @@ matched on whole segments:
 - Sizes are cut into bands. A set is indexed for its own band and, if a smaller partner
   can be there, for the band below.
 - A segment is indexed by its exact tokens, or by its tokens and all variants with one
-  token deleted, which stands for two exact segments. Per band, a cost model weighs the
-  number of index entries against chance matches and allocates the two kinds.
+  token deleted, which takes half as many segments. A cost model chooses for each band.
+- Empty segments match by chance. So there are spare segments: a set with no more empty
+  ones than that must share another and leaves the empty ones out of the index.
 
 Equal sets are merged first. The sets under one index entry are compared exactly with the
 smallest of them, their hub. From the differences to the hub follows which of them are
@@ -21,6 +22,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from math import exp
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +36,7 @@ from canalcast.session import checkpoint_root
 
 SHINGLE_WORDS = 3
 THRESHOLD_PERCENT = 90
-CHANCE_MATCH_COST = 50.0
+CHANCE_MATCH_COST = 5000.0
 _LOW = np.uint64(0xFFFFFFFF)
 _HALF = np.uint64(32)
 
@@ -60,54 +63,74 @@ def size_band(size: int, percent: int) -> tuple[int, int, int]:
     number, low = 0, 1
     while True:
         high = low
-        for _ in range(3):
+        for _ in range(2):
             high = high * 100 // percent
         if size <= high:
             return number, low, high
         number, low = number + 1, high + 1
 
 
+class Segments(NamedTuple):
+    """How a band of sets is cut: ``count`` segments, each with one deletion allowed or none.
+
+    Similar sets agree on more than ``poor`` segments.
+    """
+
+    count: int
+    deletion: bool
+    poor: int
+
+
 @lru_cache(maxsize=4096)
-def allocate_segments(largest: int, percent: int) -> tuple[int, int]:
-    """(segments, how many of them allow one deletion) for pairs whose smaller set is at most ``largest``.
+def allocate_segments(smallest: int, largest: int, percent: int) -> Segments | None:
+    """The cheapest segments for pairs whose smaller set has ``smallest`` to ``largest`` tokens.
 
-    With k of m segments allowing a deletion, m + k must exceed the differences.
+    None if such sets can only be similar when they are equal.
     """
-    both = largest + largest * 100 // percent
-    differences = both * (100 - percent) // (100 + percent)
+    differences = (largest + largest * 100 // percent) * (100 - percent) // (100 + percent)
+    if not differences:
+        return None
 
-    def cost(deletions: int) -> float:
-        segments = differences + 1 - deletions
-        tokens = largest / segments
-        return segments + deletions * tokens + CHANCE_MATCH_COST * (segments - deletions) * np.exp(-tokens)
+    def cost(segments: Segments) -> float:
+        tokens = smallest / segments.count
+        entries = segments.count * (1 + tokens * segments.deletion)
+        expected = segments.count * exp(-tokens) * (1 + tokens * segments.deletion)
+        chance, term = 1.0, exp(-expected)
+        for k in range(segments.poor + 1):
+            chance -= term
+            term *= expected / (k + 1)
+        return entries + CHANCE_MATCH_COST * max(chance, 0.0)
 
-    deletions = min(range((differences + 1) // 2 + 1), key=cost) if differences else 0
-    return differences + 1 - deletions, deletions
+    spare = sorted({int(1.4**k) - 1 for k in range(30) if 1.4**k <= 2 * differences + 8})
+    options = [Segments(differences // (1 + d) + 1 + poor, bool(d), poor) for d in (0, 1) for poor in spare]
+    return min(options, key=cost)
 
 
 def segment_signatures(tokens: np.ndarray, percent: int) -> np.ndarray:
     """The index entries of one set; none if only an equal set can be similar enough."""
-    found = []
+    found = [tokens[:0]]
     number, low, _ = size_band(len(tokens), percent)
     below = size_band(low - 1, percent) if low > 1 else None
     for band in (size_band(len(tokens), percent), below):
         if band is None or len(tokens) > band[2] * 100 // percent:
             continue
-        segments, deletions = allocate_segments(band[2], percent)
-        if segments + deletions < 2:
+        segments = allocate_segments(band[1], band[2], percent)
+        if segments is None:
             continue
-        place = ((tokens >> _HALF) * np.uint64(segments)) >> _HALF
+        place = (((tokens >> _HALF) * np.uint64(segments.count)) >> _HALF).astype(np.int64)
         mixed = mix(tokens)
-        at = place.astype(np.int64)
-        low_sum = np.bincount(at, (mixed & _LOW).astype(float), segments).astype(np.uint64)
-        high_sum = np.bincount(at, (mixed >> _HALF).astype(float), segments).astype(np.uint64)
+        low_sum = np.bincount(place, (mixed & _LOW).astype(float), segments.count).astype(np.uint64)
+        high_sum = np.bincount(place, (mixed >> _HALF).astype(float), segments.count).astype(np.uint64)
         sums = low_sum + (high_sum << _HALF)
-        label = (np.arange(segments, dtype=np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
+        held = np.bincount(place, minlength=segments.count)
+        label = (np.arange(segments.count, dtype=np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
         label += np.uint64((band[0] + 1) * 0x632BE59BD9B4E019 % 2**64)
-        found.append(mix(sums + label))
-        one_less = place < deletions
-        found.append(mix(sums[at[one_less]] - mixed[one_less] + label[at[one_less]]))
-    return np.unique(np.concatenate(found)) if found else tokens[:0]
+        empty = (held <= segments.deletion).sum() > segments.poor
+        found.append(mix(sums + label)[(held > 0) | empty])
+        if segments.deletion:
+            fewer = mix(sums[place] - mixed + label[place])
+            found.append(fewer[(held[place] > 1) | empty])
+    return np.unique(np.concatenate(found))
 
 
 def _index(words: int, percent: int):
