@@ -36,7 +36,8 @@ from canalcast.session import checkpoint_root
 
 SHINGLE_WORDS = 3
 THRESHOLD_PERCENT = 90
-CHANCE_MATCH_COST = 5000.0
+CHANCE_MATCH_COST = 500.0
+ENTRIES_PER_DOC = 200
 _LOW = np.uint64(0xFFFFFFFF)
 _HALF = np.uint64(32)
 
@@ -133,27 +134,31 @@ def segment_signatures(tokens: np.ndarray, percent: int) -> np.ndarray:
     return np.unique(np.concatenate(found))
 
 
-def _index(words: int, percent: int):
-    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _set_keys(words: int):
+    """The size and two hashes of each text's set; equal sets have equal ones."""
+
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, keys, entries = [], [], []
+            rows = []
             for tokens in shingle_sets(batch["text"], words):
-                sizes.append(len(tokens))
-                keys.append((mix(tokens).sum(dtype=np.uint64), mix(tokens + _LOW).sum(dtype=np.uint64)))
-                entries.append(segment_signatures(tokens, percent) if len(tokens) else tokens)
-            bounds = np.cumsum([0, *map(len, entries)]).astype(np.int32)
-            values = np.concatenate([np.zeros(0, np.uint64), *entries]).view(np.int64)
-            keys = np.array(keys, np.uint64).reshape(-1, 2).view(np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch["doc_id"].cast(pa.int64()),
-                    pa.array(sizes, pa.int64()),
-                    pa.array(keys[:, 0]),
-                    pa.array(keys[:, 1]),
-                    pa.ListArray.from_arrays(pa.array(bounds), pa.array(values)),
-                ],
-                ["doc_id", "n_shingles", "key_a", "key_b", "entries"],
-            )
+                rows.append((len(tokens), mix(tokens).sum(dtype=np.uint64), mix(tokens + _LOW).sum(dtype=np.uint64)))
+            sizes, first, second = np.array(rows, np.uint64).reshape(-1, 3).view(np.int64).T
+            columns = [batch["doc_id"].cast(pa.int64()), *(pa.array(x) for x in (sizes, first, second))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "key_a", "key_b"])
+
+    return keys
+
+
+def _index(words: int, percent: int, bits: int):
+    """The index entries of each text's set, as hashes of ``bits`` bits."""
+
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            entries = [segment_signatures(t, percent) if len(t) else t for t in shingle_sets(batch["text"], words)]
+            ids = np.repeat(np.arange(len(entries)), [len(e) for e in entries])
+            values = np.concatenate([np.zeros(0, np.uint64), *entries]) >> np.uint64(64 - bits)
+            ids = batch["doc_id"].cast(pa.int64()).take(pa.array(ids, pa.int64()))
+            yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), ids], ["entry", "doc_id"])
 
     return index
 
@@ -239,33 +244,35 @@ def similar_document_groups(
     """
     checkpoint_root(docs.sparkSession)
     docs = docs.select("doc_id", "text")
-    schema = "doc_id long, n_shingles long, key_a long, key_b long, entries array<long>"
-    sets = docs.mapInArrow(_index(words, percent), schema).checkpoint()
-    classes = (
-        sets.where("n_shingles > 0")
-        .groupBy("key_a", "key_b")
-        .agg(F.min("doc_id").alias("class_id"), F.first("entries").alias("entries"))
-    )
-    entries = classes.where("class_id is not null").select("class_id", F.explode("entries").alias("entry"))
-    shared = entries.groupBy("entry").count().where("count > 1").select("entry")
-    shared = entries.join(shared, "entry").checkpoint()
-    shared = shared.join(shared.groupBy("entry").agg(F.min("class_id").alias("hub")), "entry")
-    pairs = shared.where("hub != class_id").select("hub", F.col("class_id").alias("one")).distinct()
-    wanted = shared.select(F.col("class_id").alias("doc_id")).distinct()
-    texts = docs.join(wanted, "doc_id").dropDuplicates(["doc_id"])
+    schema = "doc_id long, n_shingles long, key_a long, key_b long"
+    sets = docs.mapInArrow(_set_keys(words), schema).checkpoint()
+    classes = sets.where("n_shingles > 0").groupBy("key_a", "key_b").agg(F.min("doc_id").alias("class_id"))
+    class_of = sets.join(classes, ["key_a", "key_b"]).select("doc_id", "class_id").distinct().checkpoint()
+
+    # Entries are as short as their number allows: few match by chance, and those are sorted out below.
+    bits = min(64, (sets.count() * ENTRIES_PER_DOC).bit_length() + 16)
+    known = docs.where("doc_id is not null")
+    entries = known.mapInArrow(_index(words, percent, bits), "entry long, doc_id long")
+    shared = entries.groupBy("entry").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last")).where("hub < last")
+    pairs = entries.join(shared.select("entry", "hub"), "entry").where("hub != doc_id").select("hub", "doc_id").distinct()
+    pairs = pairs.join(class_of, "doc_id").select(F.col("hub").alias("doc_id"), F.col("class_id").alias("one"))
+    pairs = pairs.join(class_of, "doc_id").select(F.col("class_id").alias("hub"), "one").where("hub != one").distinct().checkpoint()
     for side in ("hub", "one"):
-        pairs = pairs.join(texts.select(F.col("doc_id").alias(side), F.col("text").alias(f"text_{side}")), side)
+        pairs = pairs.join(known.select(F.col("doc_id").alias(side), F.col("text").alias(f"text_{side}")), side)
     schema = "hub long, one long, hub_size long, size long, apart array<long>"
-    stars = pairs.select("hub", "one", "text_hub", "text_one").mapInArrow(_differences(words), schema).checkpoint()
+    stars = pairs.select("hub", "one", "text_hub", "text_one").mapInArrow(_differences(words), schema)
+    stars = stars.dropDuplicates(["hub", "one"]).checkpoint()
     similar = (100 + percent) * F.size("apart") <= (100 - percent) * (F.col("hub_size") + F.col("size"))
     links = stars.where(similar).select(F.col("hub").alias("a"), F.col("one").alias("b"))
-    unsettled = stars.join(stars.where(~similar).select("hub").distinct(), "hub")
+    # Where all are similar to the hub, or there is only one, nothing is left to compare.
+    open_hubs = stars.groupBy("hub").agg(F.count("*").alias("n"), F.min(similar).alias("all_similar"))
+    unsettled = stars.join(open_hubs.where("n > 1 and not all_similar").select("hub"), "hub")
     groups = connected_components(links.union(_links_within(unsettled, percent)))
 
     classes = classes.select("key_a", "key_b", "class_id").join(groups, F.col("class_id") == F.col("node"), "left")
     classes = classes.select("key_a", "key_b", F.coalesce("component", "class_id").alias("component"))
     own = F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("doc_id"))
-    return sets.drop("entries").join(classes, ["key_a", "key_b"], "left").select(
+    return sets.join(classes, ["key_a", "key_b"], "left").select(
         "doc_id", "n_shingles", own.alias("component_id")
     )
 
