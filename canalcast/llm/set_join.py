@@ -164,18 +164,20 @@ def _index(words: int, percent: int, bits: int):
 
 
 def _differences(words: int):
-    """For pairs of texts, the shingles that only one of both has."""
+    """For pairs of texts, the shingles that only one of both has; only their number for a hub's single partner."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, apart = [], []
-            for hub, one in zip(shingle_sets(batch["text_hub"], words), shingle_sets(batch["text_one"], words)):
-                sizes.append((len(hub), len(one)))
-                apart.append(np.setxor1d(hub, one, assume_unique=True).view(np.int64))
-            sizes = np.array(sizes, np.int64).reshape(-1, 2)
-            columns = [batch["hub"], batch["one"], pa.array(sizes[:, 0]), pa.array(sizes[:, 1])]
+            sets = zip(shingle_sets(batch["text_hub"], words), shingle_sets(batch["text_one"], words))
+            for (hub, one), alone in zip(sets, batch["alone"].to_pylist()):
+                differences = np.setxor1d(hub, one, assume_unique=True).view(np.int64)
+                sizes.append((len(hub), len(one), len(differences)))
+                apart.append(differences[:0] if alone else differences)
+            sizes = np.array(sizes, np.int64).reshape(-1, 3)
+            columns = [batch["hub"], batch["one"], *(pa.array(x) for x in sizes.T)]
             columns.append(pa.array(apart, pa.list_(pa.int64())))
-            yield pa.RecordBatch.from_arrays(columns, ["hub", "one", "hub_size", "size", "apart"])
+            yield pa.RecordBatch.from_arrays(columns, ["hub", "one", "hub_size", "size", "n_apart", "apart"])
 
     return compare
 
@@ -190,8 +192,8 @@ def _links_within(stars: DataFrame, percent: int) -> DataFrame:
     link is between members that share differences, which are few.
     """
     own = stars.select("hub", F.col("hub").alias("one"), F.col("hub_size").alias("size")).distinct()
-    members = stars.select("hub", "one", "size").union(own)
-    apart = stars.select("hub", "one", F.explode("apart").alias("token"))
+    members = stars.select("hub", "one", "size").distinct().union(own)
+    apart = stars.select("hub", "one", F.explode("apart").alias("token")).distinct()
     groups = members.groupBy("hub").agg(F.count("*").alias("members"))
     usual = apart.groupBy("hub", "token").agg(F.count("*").alias("n")).join(groups, "hub").where("2 * n > members")
     usual = usual.select("hub", "token")
@@ -256,17 +258,20 @@ def similar_document_groups(
     shared = entries.groupBy("entry").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last")).where("hub < last")
     pairs = entries.join(shared.select("entry", "hub"), "entry").where("hub != doc_id").select("hub", "doc_id").distinct()
     pairs = pairs.join(class_of, "doc_id").select(F.col("hub").alias("doc_id"), F.col("class_id").alias("one"))
-    pairs = pairs.join(class_of, "doc_id").select(F.col("class_id").alias("hub"), "one").where("hub != one").distinct().checkpoint()
+    pairs = pairs.join(class_of, "doc_id").select(F.col("class_id").alias("hub"), "one").where("hub != one").distinct()
+    partners = pairs.groupBy("hub").agg((F.count("*") == 1).alias("alone"))
+    pairs = pairs.join(partners, "hub").checkpoint()
+    partners = pairs.select("hub", "alone").distinct()
     for side in ("hub", "one"):
         pairs = pairs.join(known.select(F.col("doc_id").alias(side), F.col("text").alias(f"text_{side}")), side)
-    schema = "hub long, one long, hub_size long, size long, apart array<long>"
-    stars = pairs.select("hub", "one", "text_hub", "text_one").mapInArrow(_differences(words), schema)
-    stars = stars.dropDuplicates(["hub", "one"]).checkpoint()
-    similar = (100 + percent) * F.size("apart") <= (100 - percent) * (F.col("hub_size") + F.col("size"))
+    schema = "hub long, one long, hub_size long, size long, n_apart long, apart array<long>"
+    stars = pairs.select("hub", "one", "alone", "text_hub", "text_one").mapInArrow(_differences(words), schema).checkpoint()
+    similar = (100 + percent) * F.col("n_apart") <= (100 - percent) * (F.col("hub_size") + F.col("size"))
     links = stars.where(similar).select(F.col("hub").alias("a"), F.col("one").alias("b"))
     # Where all are similar to the hub, or there is only one, nothing is left to compare.
-    open_hubs = stars.groupBy("hub").agg(F.count("*").alias("n"), F.min(similar).alias("all_similar"))
-    unsettled = stars.join(open_hubs.where("n > 1 and not all_similar").select("hub"), "hub")
+    settled = F.col("alone") | F.col("all_similar")
+    open_hubs = stars.groupBy("hub").agg(F.min(similar).alias("all_similar")).join(partners, "hub").where(~settled)
+    unsettled = stars.join(open_hubs.select("hub"), "hub")
     groups = connected_components(links.union(_links_within(unsettled, percent)))
 
     classes = classes.select("key_a", "key_b", "class_id").join(groups, F.col("class_id") == F.col("node"), "left")
