@@ -54,14 +54,13 @@ def add_fingerprints(texts: DataFrame, words: int = KMER_WORDS, signatures: int
     Repeated rows stay; an earlier ``fingerprint`` column is replaced.
     """
     kept = [c for c in texts.columns if c not in ("text", "fingerprint")]
-    rows = texts.select(
-        F.monotonically_increasing_id().alias("_row"), F.struct(*kept).alias("_kept"), F.expr(_numbered_kmers("text", words)).alias("_kmers")
-    )
+    keys = [*kept, "_text"]
+    kmers = texts.select(*kept, F.xxhash64("text").alias("_text"), F.posexplode_outer(F.expr(_numbered_kmers("coalesce(text, '')", words))).alias("_at", "_kmer"))
     half = F.col("_kmer").bitwiseAND(F.lit(1 << _PLACE_BITS)) == 0
-    kmers = rows.select("_row", F.explode("_kmers").alias("_kmer"))
-    kmers = kmers.select("_row", F.when(half, F.col("_kmer")).alias("_a"), F.when(~half, F.col("_kmer")).alias("_b"))
+    first = F.coalesce(F.col("_at") == 0, F.lit(True))
+    kmers = kmers.select(*keys, first.alias("_first"), F.when(half, F.col("_kmer")).alias("_a"), F.when(~half, F.col("_kmer")).alias("_b"))
     least = [F.min(F.col(c).bitwiseXOR(F.lit(_order(j)))).alias(f"{c}{j}") for j in range(signatures) for c in ("_a", "_b")]
-    found = kmers.groupBy("_row").agg(*least)
+    found = kmers.groupBy(*keys).agg(F.count_if("_first").cast("int").alias("_copies"), *least)
     place = F.lit((1 << _PLACE_BITS) - 1)
 
     def signature(j: int) -> Column:
@@ -70,9 +69,9 @@ def add_fingerprints(texts: DataFrame, words: int = KMER_WORDS, signatures: int
         a, b = F.shiftright(a, _PLACE_BITS), F.shiftright(b, _PLACE_BITS)
         return F.hex(F.when(first, F.xxhash64(a, b, F.lit(0))).otherwise(F.xxhash64(b, a, F.lit(1))))
 
-    found = found.select("_row", F.concat_ws(",", *[signature(j) for j in range(signatures)]).alias("fingerprint"))
-    none = F.lit(",".join(["0"] * signatures))
-    return rows.drop("_kmers").join(found, "_row", "left").select("_kept.*", F.coalesce("fingerprint", none).alias("fingerprint"))
+    fingerprint = F.concat_ws(",", *[signature(j) for j in range(signatures)])
+    found = found.select(*kept, fingerprint.alias("fingerprint"), F.explode(F.array_repeat(F.lit(0), F.col("_copies"))).alias("_copy"))
+    return found.drop("_copy")
 
 
 def likeness(one: Column, other: Column) -> Column:
