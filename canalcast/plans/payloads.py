@@ -64,11 +64,12 @@ def current_forecast(forecast: DataFrame, as_of) -> DataFrame:
 
     A dense rank of 1 keeps every record of the winning response; like
     ``row_number`` it plans with a partial group limit before the shuffle.
+    A response that landed twice gives its records once.
     """
     recent = forecast.where(fetched_by(as_of))
     w = Window.partitionBy("site_id").orderBy(F.col("fetched_at").desc(), F.col("body_key").asc())
     newest = recent.withColumn("_rank", F.dense_rank().over(w)).where(F.col("_rank") == 1).drop("_rank")
-    return newest.where(F.col("pos") < 7)
+    return newest.where(F.col("pos") < 7).dropDuplicates(["site_id", "pos"])
 
 
 def forecast_horizon(spark: SparkSession, tables_dir: str, as_of=inputs.DEFAULT_AS_OF) -> DataFrame:
@@ -386,7 +387,7 @@ _FORECAST_WITH_BODY_SQL = FORECAST_SCAN_SQL.replace(
     "SELECT site_id, fetched_at, CAST(i AS INTEGER) AS pos", "SELECT body, site_id, fetched_at, CAST(i AS INTEGER) AS pos"
 )
 FORECAST_HORIZON_SQL = f"""
-SELECT * EXCLUDE (body, rk) FROM (
+SELECT DISTINCT * EXCLUDE (body, rk) FROM (
   SELECT *, dense_rank() OVER (PARTITION BY site_id ORDER BY fetched_at DESC, body) AS rk
   FROM ({_FORECAST_WITH_BODY_SQL})
   WHERE fetched_at < TIMESTAMPTZ '2026-04-01 00:00:00+00'

@@ -17,17 +17,19 @@ from canalcast.columns import SAMPLE_COLUMNS, SAMPLE_FILE_COLUMNS, SAMPLE_NUMERI
 from canalcast.functions import parse_iso_date, parse_number, trim_space, whole_number_int
 from canalcast.operators.selection import first_per_key
 
-# One CSV record: quoted fields (which may hold line breaks) or any other
-# characters up to an unquoted line break. Possessive quantifiers keep the
-# matcher from backtracking through long notes.
-_RECORD = r'(?:"(?:[^"]++|"")*+"|[^"\r\n]++)++'
-# One field of a record, after the start or a comma.
-_FIELD = r'(?:^|,)("(?:[^"]++|"")*+"|[^,]*+)'
+# A quoted text may hold commas, line breaks and doubled quotes. A quote inside an
+# unquoted field is an ordinary character. Possessive quantifiers keep the matcher
+# from backtracking through long notes.
+_QUOTED = r'"(?:[^"]++|"")*+"'
+_ANY_FIELD = rf'(?:{_QUOTED}[^,\r\n]*+|[^,\r\n]*+)'
+_RECORD = rf'{_ANY_FIELD}(?:,{_ANY_FIELD})*+'
+# One field of a record that has a comma put in front.
+_FIELD = rf',({_QUOTED}(?=,|\z)|[^,]*+)'
 
 
 def _fields(record):
     """Fields of one CSV record, quotes removed and doubled quotes undone."""
-    raw = F.regexp_extract_all(record, F.lit(_FIELD), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD), 1)
     return F.transform(
         raw,
         lambda f: F.when(

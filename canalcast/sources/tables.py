@@ -33,18 +33,18 @@ def read_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return df.select(*[F.col(c).cast(column_type(c)).alias(c) for c in STORED_COLUMNS])
 
 
+DECODE_PARTITIONS = "spark.canalcast.decode.partitions"
+
+
 def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Spread rows over all cores when the scan yields fewer splits than that.
+    """Deal rows over as many partitions as ``spark.canalcast.decode.partitions`` says, if it is set.
 
-    Response bodies are parsed with from_json, which is CPU-bound. A landed
-    table in a few large files (or row groups) would otherwise be decoded by a
-    few tasks while the other cores wait. On a cluster reading many files the
-    scan already has more splits than cores and nothing is shuffled here.
+    Response bodies are parsed with from_json, which is CPU-bound. A table that landed in
+    a few large row groups is decoded by as few tasks; this setting spreads it at the
+    price of one shuffle. Tables landed in many files don't need it.
     """
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    partitions = spark.conf.get(DECODE_PARTITIONS, None)
+    return df.repartition(int(partitions)) if partitions else df
 
 
 def read_payloads(spark: SparkSession, tables_dir: str, source: str | None = None) -> DataFrame:

@@ -10,6 +10,7 @@ from canalcast.plans.payloads import _forecast, current_forecast
 from canalcast.plans.refresh import published_days, read_documents_history, site_documents, write_documents
 from canalcast.plans.samples import stored_samples
 from canalcast.session import run_folder
+from canalcast.sources.payloads import decode_forecast
 from tests.conftest import data_dir, spark_rows
 
 
@@ -36,3 +37,11 @@ def test_documents_round_trip_and_shape(spark):
         assert len(doc["voorspelling"]) <= 7
         for d in doc["data"]:
             assert len(d) == len(PUBLISHED_COLUMNS) - 1
+
+
+def test_forecast_that_landed_twice_gives_its_records_once(spark):
+    payloads = spark.read.parquet(f"{data_dir('odd')}/payloads.parquet").where("source = 'forecast'")
+    as_of = "2026-03-31"
+    once = current_forecast(decode_forecast(payloads.distinct()), as_of)
+    twice = current_forecast(decode_forecast(payloads.union(payloads)), as_of)
+    assert once.count() == twice.count() == twice.select("site_id", "pos").distinct().count() > 0

@@ -106,3 +106,11 @@ def test_write_then_read_round_trip(spark, tables):
     back = read_sample_folder(spark, folder)
     key = ["site_id", "datum"]
     assert sorted(map(tuple, back.orderBy(*key).collect())) == sorted(map(tuple, samples.orderBy(*key).collect()))
+
+
+def test_empty_first_fields_and_stray_quotes_keep_their_rows(spark):
+    # Made-up sample file for the test.
+    content = 'ss_ecoli,datum,notities\n,2025-07-01,12\n5,2025-07-02,pipe 12" wide\n6,2025-07-03,"a ""b"",\nc"\n'
+    files = spark.createDataFrame([(1, content)], "site_id long, content string")
+    got = {str(r.datum): (r.ss_ecoli, r.notities) for r in parse_sample_files(files).collect()}
+    assert got == {"2025-07-01": (None, "12"), "2025-07-02": (5.0, 'pipe 12" wide'), "2025-07-03": (6.0, 'a "b",\nc')}

@@ -1,15 +1,15 @@
-"""Input spreading: shuffle only when a scan has fewer splits than cores."""
+"""Input spreading follows its setting and nothing else."""
 
 from __future__ import annotations
 
-from canalcast.sources.tables import spread
+from canalcast.sources.tables import DECODE_PARTITIONS, spread
 
 
-def test_few_splits_are_spread_over_all_cores(spark):
+def test_rows_are_spread_only_when_set(spark):
     one = spark.range(100).coalesce(1)
-    assert spread(spark, one).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-
-
-def test_many_splits_are_left_alone(spark):
-    many = spark.range(100).repartition(spark.sparkContext.defaultParallelism * 2)
-    assert spread(spark, many) is many
+    assert spread(spark, one) is one
+    spark.conf.set(DECODE_PARTITIONS, "7")
+    try:
+        assert spread(spark, one).rdd.getNumPartitions() == 7
+    finally:
+        spark.conf.unset(DECODE_PARTITIONS)
