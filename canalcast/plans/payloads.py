@@ -100,7 +100,7 @@ def local_date(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def coerce_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw gauge values as text next to the number they spell (else null)."""
-    pairs = P.decode_gauge_pairs(inputs.payloads_as_of(spark, tables_dir, "gauge"))
+    pairs = P.decode_gauge_pairs(inputs.payloads_as_of(spark, tables_dir, "gauge"), as_written=True)
     return pairs.select("site_id", "ts_id", "fetched_at", "raw", parse_number(F.col("raw")).alias("waarde"))
 
 

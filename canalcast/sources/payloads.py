@@ -37,7 +37,33 @@ WEATHER_SCHEMA = (
 _FORECAST_DAILY = ",".join(f"{f}:array<double>" for f in FORECAST_FIELDS)
 FORECAST_SCHEMA = f"struct<daily:struct<time:array<string>,{_FORECAST_DAILY}>>"
 CATALOG_SCHEMA = "array<array<string>>"
-GAUGE_SCHEMA = "array<struct<data:array<array<string>>>>"
+SERIES_SCHEMA = "struct<data:array<array<string>>>"
+GAUGE_SCHEMA = f"array<{SERIES_SCHEMA}>"
+
+# The next number outside quotes, after any quoted texts and other signs before it.
+_BARE_NUMBER = (
+    r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?![0-9.eE+-])"
+)
+
+
+def parse_body(body: Column, schema: str) -> Column:
+    """A response body parsed by ``schema``; null unless the body is one valid JSON value.
+
+    from_json alone stops after the first value and ignores what follows. Here the body
+    is followed by an end mark, which is only read if nothing else comes before it.
+    """
+    whole = F.concat(F.lit('{"v":['), body, F.lit('],"end":1}'))
+    parsed = F.from_json(whole, f"struct<v:array<{schema}>,end:int>", {"allowSingleQuotes": "false"})
+    return F.when((parsed["end"] == 1) & (F.size(parsed["v"]) == 1), parsed["v"][0])
+
+
+def parse_gauge_body(body: Column) -> Column:
+    """The first element of a gauge response, parsed; later elements may be anything."""
+    elements = parse_body(body, "array<string>")
+    alone = F.from_json(F.get(elements, 0), SERIES_SCHEMA)
+    is_array = F.ltrim(body).startswith("[")  # from_json also takes a bare object as an array of one
+    return F.when(is_array, F.coalesce(F.get(parse_body(body, GAUGE_SCHEMA), 0), alone))
 
 
 def explode_rows(df: DataFrame, keep: list[str], array: Column) -> DataFrame:
@@ -96,7 +122,7 @@ def forecast_shape(parsed: Column) -> tuple[Column, Column]:
 def _parsed_weather(payloads: DataFrame) -> DataFrame:
     """Weather payload rows with the parsed body ``j`` and a ``usable`` flag."""
     w = payloads.where(F.col("source") == "weather").select(
-        "site_id", "fetched_at", body_key(), F.from_json("body", WEATHER_SCHEMA).alias("j")
+        "site_id", "fetched_at", body_key(), parse_body(F.col("body"), WEATHER_SCHEMA).alias("j")
     )
     usable, _ = weather_shape(F.col("j"))
     return w.withColumn("usable", usable)
@@ -194,7 +220,7 @@ def decode_forecast(payloads: DataFrame) -> DataFrame:
     and zero as null, integer weather code) and sunshine_s, the raw seconds.
     """
     f = payloads.where(F.col("source") == "forecast").select(
-        "site_id", "fetched_at", body_key(), F.from_json("body", FORECAST_SCHEMA).alias("j")
+        "site_id", "fetched_at", body_key(), parse_body(F.col("body"), FORECAST_SCHEMA).alias("j")
     )
     usable, _ = forecast_shape(F.col("j"))
     daily = F.col("j.daily")
@@ -232,7 +258,7 @@ def decode_catalog(payloads: DataFrame) -> DataFrame:
     Columns: site_id, station, parameter, fetched_at, pos, ts_id.
     """
     c = payloads.where(F.col("source") == "catalog").select(
-        "site_id", "station", "parameter", "fetched_at", F.from_json("body", CATALOG_SCHEMA).alias("j")
+        "site_id", "station", "parameter", "fetched_at", parse_body(F.col("body"), CATALOG_SCHEMA).alias("j")
     )
     rows = explode_rows(c, ["site_id", "station", "parameter", "fetched_at"], F.col("j"))
     return rows.where(F.col("pos") >= 1).select(
@@ -245,18 +271,18 @@ def decode_catalog(payloads: DataFrame) -> DataFrame:
     )
 
 
-def decode_gauge_pairs(payloads: DataFrame) -> DataFrame:
+def decode_gauge_pairs(payloads: DataFrame, as_written: bool = False) -> DataFrame:
     """Raw [time, value] pairs of the first series object of each gauge response.
 
     Columns: site_id, ts_id, fetched_at, body_key, ts_text, raw (the value as
-    text: a number in its written form, a string without quotes, or null).
+    text: a number, a string without quotes, or null). With ``as_written``, numbers
+    keep their written form, such as 1.10 or 1e3, which costs a second pass over the body.
     """
+    body = F.regexp_replace("body", _BARE_NUMBER, '$1"$2"') if as_written else F.col("body")
     g = payloads.where(F.col("source") == "gauge").select(
-        "site_id", "ts_id", "fetched_at", body_key(),
-        # from_json would also accept a bare object as a one-element array.
-        F.when(F.ltrim("body").startswith("["), F.from_json("body", GAUGE_SCHEMA)).alias("j"),
+        "site_id", "ts_id", "fetched_at", body_key(), parse_gauge_body(body).alias("j")
     )
-    data = F.get(F.col("j"), 0)["data"]
+    data = F.col("j.data")
     pairs = explode_rows(g, ["site_id", "ts_id", "fetched_at", "body_key"], data).withColumnRenamed("col", "pair")
     return pairs.select(
         "site_id",
@@ -313,16 +339,27 @@ def classify_payloads(payloads: DataFrame) -> DataFrame:
     source = F.col("source")
     parsed = payloads.select(
         "site_id", "source", "station", "parameter", "ts_id", "fetched_at", "body",
-        F.when(source == "weather", F.from_json(body, WEATHER_SCHEMA)).alias("_w"),
-        F.when(source == "forecast", F.from_json(body, FORECAST_SCHEMA)).alias("_f"),
-        F.when(source == "catalog", F.from_json(body, CATALOG_SCHEMA)).alias("_c"),
-        F.when(source == "gauge", F.from_json(body, GAUGE_SCHEMA)).alias("_g"),
+        F.when(source == "weather", parse_body(body, WEATHER_SCHEMA)).alias("_w"),
+        F.when(source == "forecast", parse_body(body, FORECAST_SCHEMA)).alias("_f"),
+        F.when(source == "catalog", parse_body(body, CATALOG_SCHEMA)).alias("_c"),
+        F.when(source == "gauge", parse_gauge_body(body)).alias("_g"),
+    )
+    # As in parse_body: an end mark shows that the body is one whole JSON value.
+    value = F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"end"]')))
+
+    def kind(path: str) -> Column:
+        return F.schema_of_variant(F.try_variant_get(value, path, "variant"))
+
+    valid = F.coalesce(F.try_variant_get(value, "$[1]", "string") == "end", F.lit(False))
+    rejected = F.when(~valid, "unparsable").otherwise("bad_shape")
+    no_elements = kind("$[0]").startswith("ARRAY") & kind("$[0][0]").isNull()
+    no_data = kind("$[0][0]").startswith("OBJECT") & (
+        F.coalesce(kind("$[0][0].data"), F.lit("VOID")).isin("VOID", "ARRAY<VOID>")
+        & F.try_variant_get(value, "$[0][0].data[0]", "variant").isNull()
     )
-    rejected = F.when(F.try_parse_json(body).isNull(), "unparsable").otherwise("bad_shape")
     w_ok, w_ragged = weather_shape(F.col("_w"))
     f_ok, f_ragged = forecast_shape(F.col("_f"))
-    cat, gauge = F.col("_c"), F.col("_g")
-    first_data = F.get(gauge, 0)["data"]
+    cat = F.col("_c")
 
     status = (
         F.when(source == "weather",
@@ -335,11 +372,9 @@ def classify_payloads(payloads: DataFrame) -> DataFrame:
               .when(F.size(cat) == 1, "not_found")
               .otherwise("bad_shape"))
         .when(source == "gauge",
-              F.when(gauge.isNull(), rejected)
-              .when(~F.ltrim(body).startswith("["), "bad_shape")
-              .when(F.size(gauge) == 0, "empty")
-              .when(first_data.isNull() | (F.size(first_data) == 0), "empty")
-              .otherwise("ok"))
+              F.when(F.size("_g.data") > 0, "ok")
+              .when(valid & (no_elements | no_data), "empty")
+              .otherwise(rejected))
         .otherwise(rejected)
     )
     return parsed.select(
@@ -358,11 +393,11 @@ def gauge_day_stats_in_row(payloads: DataFrame) -> DataFrame:
     """
     g = payloads.where(F.col("source") == "gauge").select(
         "site_id", "ts_id", "fetched_at", body_key(),
-        F.when(F.ltrim("body").startswith("["), F.from_json("body", GAUGE_SCHEMA)).alias("j"),
+        parse_gauge_body(F.col("body")).alias("j"),
     )
     readings = F.filter(
         F.transform(
-            F.get(F.col("j"), 0)["data"],
+            F.col("j.data"),
             lambda p: F.struct(
                 F.to_date(wall_clock_timestamp(F.get(p, 0))).alias("d"),
                 parse_number(F.get(p, 1)).alias("v"),
