@@ -47,7 +47,7 @@ def gauges_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def weather_with_gauges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Earliest weather per site and day with that day's gauge statistics attached."""
-    weather = earliest_weather_days(inputs.weather_days(spark, tables_dir))
+    weather = earliest_weather_days(inputs.weather_days(spark, tables_dir, peaks=True))
     wide = G.gauges_wide(daily_stats(spark, tables_dir))
     return G.attach_gauges(weather, wide).select(*NEW_DAY_COLUMNS)
 

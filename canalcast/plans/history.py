@@ -42,7 +42,7 @@ def new_site_days_as_of(spark: SparkSession, tables_dir: str, as_of) -> tuple[Da
     stored = inputs.history(spark, tables_dir)
     ranges = H.missing_range(inputs.sites(spark, tables_dir), stored, as_of)
     days = new_days(
-        inputs.weather_days(spark, tables_dir, as_of),
+        inputs.weather_days(spark, tables_dir, as_of, peaks=True),
         inputs.gauge_readings(spark, tables_dir, as_of),
         resolved_series(spark, tables_dir, as_of),
         ranges,

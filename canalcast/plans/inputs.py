@@ -17,8 +17,8 @@ def payloads_as_of(spark: SparkSession, tables_dir: str, source: str, as_of=None
     return p if as_of is None else p.where(fetched_by(as_of))
 
 
-def weather_days(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    return decode_weather_daily(payloads_as_of(spark, tables_dir, "weather", as_of))
+def weather_days(spark: SparkSession, tables_dir: str, as_of=None, peaks: bool = False) -> DataFrame:
+    return decode_weather_daily(payloads_as_of(spark, tables_dir, "weather", as_of), peaks)
 
 
 def gauge_readings(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:

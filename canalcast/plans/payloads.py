@@ -120,7 +120,7 @@ def usable_payloads(spark: SparkSession, tables_dir: str, folder: str | None = N
 
 def weather_with_peak(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every decoded weather day with the largest hourly rain of the same response."""
-    return inputs.weather_days(spark, tables_dir).select(*WEATHER_SCAN_COLUMNS, PEAK_COLUMN)
+    return inputs.weather_days(spark, tables_dir, peaks=True).select(*WEATHER_SCAN_COLUMNS, PEAK_COLUMN)
 
 
 def dedupe_keep_first(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -131,7 +131,7 @@ def dedupe_keep_first(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_peak_rain(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Largest hourly rain per site and day, from the response that supplies the day."""
-    return W.daily_peak_rain(inputs.weather_days(spark, tables_dir))
+    return W.daily_peak_rain(inputs.weather_days(spark, tables_dir, peaks=True))
 
 
 def conflicting_weather_fetches(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -141,7 +141,7 @@ def conflicting_weather_fetches(spark: SparkSession, tables_dir: str) -> DataFra
 
 def daily_rain_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per site and landed day: rain, hourly peak, trailing totals, sunshine and wind label."""
-    days = W.earliest_weather_days(inputs.weather_days(spark, tables_dir))
+    days = W.earliest_weather_days(inputs.weather_days(spark, tables_dir, peaks=True))
     summed = rolling_rain(days)
     return summed.select(
         *SITE_DAY,

@@ -127,7 +127,7 @@ def first_load(spark: SparkSession, tables_dir: str, as_of=inputs.DEFAULT_AS_OF,
     sites = inputs.sites(spark, tables_dir).join(stored.select("site_id"), "site_id", "left_anti")
     ranges = H.missing_range(sites, stored.limit(0), as_of)
     days = new_days(
-        inputs.weather_days(spark, tables_dir, as_of),
+        inputs.weather_days(spark, tables_dir, as_of, peaks=True),
         inputs.gauge_readings(spark, tables_dir, as_of),
         resolved_series(spark, tables_dir, as_of),
         ranges,

@@ -128,51 +128,50 @@ def _parsed_weather(payloads: DataFrame) -> DataFrame:
     return w.withColumn("usable", usable)
 
 
-def _hour_date_text(t: Column) -> Column:
-    """The YYYY-MM-DD prefix of a local hour 'YYYY-MM-DDTHH:MM[...]', else null.
+def _days_with_peaks(weather: DataFrame, days: Column) -> DataFrame:
+    """Days of parsed weather bodies with ``peak``, the largest hourly rain on their date.
 
-    A plain prefix test, cheap enough to run inside the per-day loop below.
+    Days and hours of a response are exploded together, so its body is parsed once, and
+    grouped by date. All rows of a response are in one task, which reduces them to one for
+    each date before anything is shuffled.
     """
-    sep = F.substring(t, 11, 1)
-    return F.when((F.length(t) >= 16) & ((sep == "T") | (sep == " ")), F.substring(t, 1, 10))
-
-
-def _hourly_peaks(parsed: Column) -> Column:
-    """Per daily date of a parsed weather body, the largest hourly rain that date.
-
-    Computed inside the row, so the body is parsed once and needs no join
-    back: hours are matched to days by their local wall-clock date, nulls are
-    skipped, and a day with no (or only null) hours gets null. The matching
-    is a loop over days and hours of one response (24 hours per day).
-    """
-    hours = F.arrays_zip(
-        F.transform(parsed["hourly"]["time"], _hour_date_text).alias("d"),
-        F.transform(parsed["hourly"]["precipitation"], nan_to_null).alias("p"),
+    day_type = "struct<time:string," + ",".join(f"{c}:double" for _, c in WEATHER_FIELDS) + ">"
+    hourly = F.arrays_zip(F.col("j.hourly.time").alias("t"), F.col("j.hourly.precipitation").alias("p"))
+    no_day, no_hour = F.lit(None).cast(day_type).alias("day"), F.lit(None).cast("struct<t:string,p:double>").alias("hour")
+    entries = F.concat(
+        F.transform(days, lambda d: F.struct(d.cast(day_type).alias("day"), no_hour)),
+        F.transform(hourly, lambda h: F.struct(no_day, h.alias("hour"))),
     )
-    return F.transform(
-        parsed["daily"]["time"],
-        lambda day: F.array_max(F.transform(F.filter(F.col("_hours"), lambda h: h["d"] == day), lambda h: h["p"])),
-    ), hours
+    response = ["site_id", "fetched_at", "body_key", "response"]
+    rows = explode_rows(
+        weather.withColumn("response", F.monotonically_increasing_id()), response, F.when(F.col("usable"), entries)
+    )
+    hour_date = F.to_date(wall_clock_timestamp(F.col("col.hour.t")))
+    date = F.when(F.col("col.day").isNotNull(), F.col("col.day.time").try_cast("date")).otherwise(hour_date)
+    dates = rows.groupBy(*response, date.alias("date")).agg(
+        F.collect_list("col.day").alias("days"), F.max(nan_to_null(F.col("col.hour.p"))).alias("peak")
+    )
+    peak = F.when(F.col("date").isNotNull(), F.col("peak")).alias("peak")
+    return dates.select("site_id", "fetched_at", "body_key", peak, F.inline("days"))
 
 
-def decode_weather_daily(payloads: DataFrame) -> DataFrame:
+def decode_weather_daily(payloads: DataFrame, peaks: bool = True) -> DataFrame:
     """One row per usable weather payload row and day, with published column names.
 
     Columns: site_id, fetched_at, body_key, datum, the 13 daily measures (sunshine
-    in hours with two decimals, zero staying 0.0), sunshine_s (raw seconds) and
-    neerslag_max_mm_per_uur, the largest hourly rain of the same payload on
-    that date. A payload landed twice gives its days twice.
+    in hours with two decimals, zero staying 0.0), sunshine_s (raw seconds) and, with
+    ``peaks``, neerslag_max_mm_per_uur, the largest hourly rain of the same payload on
+    that date (null if it has none). Peaks cost an aggregation; leave them out where they
+    aren't used. A payload landed twice gives its days twice.
     """
-    peaks, hours = _hourly_peaks(F.col("j"))
-    w = _parsed_weather(payloads).withColumn("_hours", hours)
+    w = _parsed_weather(payloads)
     daily = F.col("j.daily")
-    zipped = F.arrays_zip(
-        daily["time"].alias("time"),
-        *[daily[f].alias(c) for f, c in WEATHER_FIELDS],
-        peaks.alias("peak"),
-    )
-    exploded = explode_rows(w, ["site_id", "fetched_at", "body_key"], F.when(F.col("usable"), zipped))
-    rows = exploded.select("site_id", "fetched_at", "body_key", "col.*")
+    days = F.arrays_zip(daily["time"].alias("time"), *[daily[f].alias(c) for f, c in WEATHER_FIELDS])
+    if peaks:
+        rows = _days_with_peaks(w, days)
+    else:
+        exploded = explode_rows(w, ["site_id", "fetched_at", "body_key"], F.when(F.col("usable"), days))
+        rows = exploded.select("site_id", "fetched_at", "body_key", "col.*")
     out = [
         "site_id",
         "fetched_at",
@@ -185,7 +184,8 @@ def decode_weather_daily(payloads: DataFrame) -> DataFrame:
         else:
             out.append(nan_to_null(F.col(c)).alias(c))
     out.append(nan_to_null(F.col("zonneschijn_uur")).alias("sunshine_s"))
-    out.append(F.col("peak").alias(PEAK_COLUMN))
+    if peaks:
+        out.append(F.col("peak").alias(PEAK_COLUMN))
     return rows.select(*out)
 
 

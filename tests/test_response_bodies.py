@@ -63,3 +63,12 @@ def test_numbers_keep_their_written_form(spark):
     assert rows[0].ts_text == "t 1.50"
     bad = f'[{{"data":[["t",01],{PAIR}]}}]'
     assert decode_gauge_pairs(landed(spark, "gauge", [bad]), as_written=True).count() == 0
+
+
+def test_peaks_follow_the_parsed_hour(spark):
+    hours = ["2026-03-01T00:00", "2026-03-01T05:00", "2026-03-01T99:00", "2026-03-02T00:00", "x"]
+    body = weather_body(["2026-03-01", "2026-03-02", "2026-03-03", "y"], hours, [1.0, 3.0, 9.0, None, 7.0])
+    rows = decode_weather_daily(landed(spark, "weather", [body, body])).collect()
+    peaks = [(str(r.datum), r.neerslag_max_mm_per_uur) for r in rows if r.site_id == 0]
+    assert sorted(peaks) == [("2026-03-01", 3.0), ("2026-03-02", None), ("2026-03-03", None), ("None", None)]
+    assert len(rows) == 8
