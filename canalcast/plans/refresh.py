@@ -31,6 +31,7 @@ from canalcast.plans.samples import stored_samples
 from canalcast.session import run_folder
 from canalcast.sources.payloads import classify_payloads
 from canalcast.sources.tables import read_payloads
+from canalcast.streaming.state import read_if_present
 
 # Regression settings of the E. coli / rainfall fit.
 MIN_FIT_SAMPLES = 3
@@ -118,12 +119,15 @@ def refresh_counts(spark: SparkSession, tables_dir: str, as_of=inputs.DEFAULT_AS
 def first_load(spark: SparkSession, tables_dir: str, as_of=inputs.DEFAULT_AS_OF, history_dir: str | None = None) -> DataFrame:
     """Initial 90-day load of sites without stored history, from landed payloads only.
 
-    Appends the loaded days (stored layout) to the history table in
-    ``history_dir`` as the partition ``first_load=<as_of>``, written with
-    overwrite so that running the load again for the same date replaces it
-    instead of adding rows. Returns the published rows of those sites.
+    The loaded days are appended to the history table in ``history_dir`` (stored layout),
+    which also says which sites have history: its rows stay, and a second run finds no
+    sites left to load. While there is no table yet, the ``history`` table of
+    ``tables_dir`` says it. Returns the published rows of the loaded sites, as written.
     """
-    stored = inputs.history(spark, tables_dir)
+    folder = run_folder(spark, "first_load")
+    history_dir = history_dir or f"{folder}/history"
+    found = read_if_present(spark, history_dir)
+    stored = inputs.history(spark, tables_dir) if found is None else found
     sites = inputs.sites(spark, tables_dir).join(stored.select("site_id"), "site_id", "left_anti")
     ranges = H.missing_range(sites, stored.limit(0), as_of)
     days = new_days(
@@ -133,9 +137,9 @@ def first_load(spark: SparkSession, tables_dir: str, as_of=inputs.DEFAULT_AS_OF,
         ranges,
     )
     published = H.publish_days(H.with_columns(days, STORED_COLUMNS), stored_samples(spark, tables_dir))
-    history_dir = history_dir or f"{run_folder(spark, 'first_load')}/history"
-    day = str(H.as_date(as_of))
-    published.select(*STORED_COLUMNS).write.mode("overwrite").parquet(f"{history_dir}/first_load={day}")
+    published.write.parquet(f"{folder}/published")
+    published = spark.read.parquet(f"{folder}/published")
+    published.select(*STORED_COLUMNS).write.mode("append").parquet(history_dir)
     return published
 
 
