@@ -42,7 +42,7 @@ class UrlRule(NamedTuple):
 CRAWL_RULES = [
     UrlRule("allow", "org", "/"),
     UrlRule("block", "example.org", "/es/"),
-    UrlRule("allow", "example.org", "/en/1"),
+    UrlRule("block", "example.org", "/en/1"),
     UrlRule("allow", "com", "/fr/"),
     UrlRule("block", "com", "/de/"),
 ]

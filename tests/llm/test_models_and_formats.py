@@ -101,6 +101,14 @@ def test_rules_and_templates_judge_urls(spark):
     assert {r.verdict for r in judge_urls(pages, [UrlRule("allow", "none", "/")]).collect()} == {"allow"}
 
 
+def test_each_crawl_rule_gives_its_verdict(spark):
+    urls = ["http://a.org/x", "http://example.org/es/1", "http://b.example.org/en/12", "http://a.com/fr/1", "http://a.com/de/1"]
+    found = judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), CRAWL_RULES).collect()
+    assert [(r.rule, r.verdict) for r in sorted(found)] == [
+        ("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/fr/", "allow"), ("com/de/", "block"),
+    ]
+
+
 def test_best_branch_of_a_reply_tree_reads_back(spark):
     # Invented turns that try to close or open a turn themselves.
     rows = [
