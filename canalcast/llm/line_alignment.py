@@ -1,8 +1,12 @@
 """Deletes lines that a document has in common with an earlier one, by aligning the two.
 
-Two documents are compared when they share a rare line: one of so many characters that
-unrelated texts don't share it by chance. Each line pairs its documents with the first
-that holds it, so a line in many documents gives one pair for each and not all pairs.
+Two documents are compared when they have something telling in common:
+
+- a long line or two neighbouring lines that few documents hold. All of these are compared.
+- a long line or two neighbouring lines in any number of documents, which may be many
+  so each is compared with the first that holds them. This gives one pair for each
+  document and not all pairs.
+
 A pair is aligned as patience diff does: lines that are unique in both are matched in
 their longest common order, and matches grow over equal neighbours. The aligned lines are
 deleted from the later document. Only line hashes are moved for this, no texts.
@@ -15,10 +19,11 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-RARE_LINE_CHARS = 40
+LONG_LINE_CHARS = 40
+RARE_LINE_DOCS = 20
 
 
 def _in_common_order(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -63,9 +68,37 @@ def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch["key"], pa.array(gone, pa.list_(pa.int32()))], ["key", "gone"])
 
 
-def delete_aligned_lines(docs: DataFrame, rare_line_chars: int = RARE_LINE_CHARS) -> DataFrame:
-    """``docs`` with ``text`` reduced to the lines that no earlier document has in the same order,
-    and ``lines_deleted``, their number.
+def _line_hash(line: Column, long_line_chars: int) -> Column:
+    """A hash whose last two bits are 3 for a long line, 2 for a short one and 0 for a blank one."""
+    kind = F.when(F.trim(line) == "", 0).when(F.length(line) >= long_line_chars, 3).otherwise(2)
+    return F.xxhash64(line).bitwiseAND(F.lit(-4)).bitwiseOR(kind.cast("long"))
+
+
+def _telling_parts(hashed: DataFrame) -> DataFrame:
+    """(key, part): hashes of a text's long lines and of its neighbouring lines, all odd."""
+    written = hashed.select("key", F.filter("lines", lambda x: x.bitwiseAND(F.lit(3)) != 0).alias("lines"))
+    others = F.greatest(F.size("lines") - 1, F.lit(0))
+    neighbours = F.zip_with(F.slice("lines", 1, others), F.slice("lines", 2, others), lambda a, b: F.xxhash64(a, b).bitwiseOR(F.lit(1)))
+    long = F.filter("lines", lambda x: x.bitwiseAND(F.lit(1)) != 0)
+    return written.select("key", F.explode(F.array_distinct(F.concat(long, neighbours))).alias("part"))
+
+
+def _pairs(held: DataFrame, rare_line_docs: int) -> DataFrame:
+    """(key, first): each document with the earlier ones that it is compared with."""
+    parts = held.groupBy("part").agg(F.min("key").alias("first"), F.count("*").alias("n")).where("n > 1")
+    shared = held.join(parts, "part")
+    with_first = shared.where("part % 2 != 0 and key != first").select("key", "first")
+    # Dealt anew, so that the join above may split the rows of a very common line.
+    few = shared.where(F.col("n") <= rare_line_docs).repartition("part")
+    few = few.groupBy("part").agg(F.sort_array(F.collect_list("key")).alias("keys"))
+    few = few.select("keys", F.posexplode("keys").alias("i", "key"))
+    with_all = few.select("key", F.explode(F.slice("keys", F.lit(1), F.col("i"))).alias("first"))
+    return with_first.union(with_all).distinct()
+
+
+def delete_aligned_lines(docs: DataFrame, long_line_chars: int = LONG_LINE_CHARS, rare_line_docs: int = RARE_LINE_DOCS) -> DataFrame:
+    """``docs`` with ``text`` reduced to the lines that no earlier document compared with it has in
+    the same order, and ``lines_deleted``, their number.
 
     Documents are ordered by doc_id, null first, then by a hash of their text. Identical
     rows count as one document and keep the same lines. Null and empty texts are kept as
@@ -73,15 +106,9 @@ def delete_aligned_lines(docs: DataFrame, rare_line_chars: int = RARE_LINE_CHARS
     texts only cost their line hashes. Other columns are passed on.
     """
     key = F.struct(F.col("doc_id").alias("doc_id"), F.xxhash64("text").alias("text"))
-    lines = F.transform(F.split("text", "\n"), lambda x: F.when(F.length(x) >= rare_line_chars, F.xxhash64(x)).otherwise(F.hash(x).cast("long")))
-    rare = F.transform(F.split("text", "\n"), lambda x: F.length(x) >= rare_line_chars)
-    hashed = docs.where("text != ''").select(key.alias("key"), lines.alias("lines"), rare.alias("rare"))
-    hashed = hashed.dropDuplicates(["key"])
-    held = hashed.select("key", F.explode(F.arrays_zip("lines", "rare")).alias("x")).where("x.rare")
-    held = held.select("key", F.col("x.lines").alias("line")).distinct()
-    first = held.groupBy("line").agg(F.min("key").alias("first"), F.max("key").alias("last")).where("first < last")
-    pairs = held.join(first.select("line", "first"), "line").where("key != first").select("key", "first").distinct()
-    pairs = pairs.join(hashed.select("key", "lines"), "key")
+    lines = F.transform(F.split("text", "\n"), lambda x: _line_hash(x, long_line_chars))
+    hashed = docs.where("text != ''").select(key.alias("key"), lines.alias("lines")).dropDuplicates(["key"])
+    pairs = _pairs(_telling_parts(hashed), rare_line_docs).join(hashed, "key")
     pairs = pairs.join(hashed.select(F.col("key").alias("first"), F.col("lines").alias("first_lines")), "first")
     schema = "key struct<doc_id:long,text:long>, gone array<int>"
     gone = pairs.select("key", "lines", "first_lines").mapInArrow(_align, schema)

@@ -111,6 +111,13 @@ def test_common_lines_leave_the_later_document(spark):
     assert found.count() == 7 and delete_aligned_lines(frame(spark, {})).count() == 0
 
 
+def test_a_block_leaves_though_an_older_document_has_its_long_line(spark):
+    common = " ".join(words(50, 12))
+    docs = {1: common, 2: f"own\n{common}\nshort", 3: f"other\n{common}\nshort\nend"} | {i: f"{i}\nshort\n-{i}" for i in range(10, 40)}
+    kept = {r.doc_id: r.text for r in delete_aligned_lines(frame(spark, docs)).collect()}
+    assert kept == docs | {2: "own\nshort", 3: "other\nend"}
+
+
 def test_fingerprints_follow_edits_and_order(spark, texts):
     w = texts[1].split()
     docs = frame(spark, texts | {40: " ".join(w[150:] + w[:150]), 41: texts[4]})
