@@ -2,11 +2,12 @@
 
 Two documents are compared when they have something telling in common:
 
-- a long line or two neighbouring lines that few documents hold. All of these are compared.
-- a long line or two neighbouring lines in any number of documents, which may be many
-  so each is compared with the first that holds them. This gives one pair for each
-  document and not all pairs.
+- a rare line, of any length, that few documents hold. All of these are compared.
+- a long line, two neighbouring lines, or the whole text. Any number of documents may hold
+  these, so each is compared with the first that does, which has the shared part too. This
+  gives one pair for each document and not all pairs.
 
+A short line that many documents hold, such as a heading or a bracket, says nothing alone.
 A pair is aligned as patience diff does: lines that are unique in both are matched in
 their longest common order, and matches grow over equal neighbours. The aligned lines are
 deleted from the later document. Only line hashes are moved for this, no texts.
@@ -75,12 +76,12 @@ def _line_hash(line: Column, long_line_chars: int) -> Column:
 
 
 def _telling_parts(hashed: DataFrame) -> DataFrame:
-    """(key, part): hashes of a text's long lines and of its neighbouring lines, all odd."""
+    """(key, part): hashes of a text's lines, neighbouring lines and whole; odd ones tell something in any number of texts."""
     written = hashed.select("key", F.filter("lines", lambda x: x.bitwiseAND(F.lit(3)) != 0).alias("lines"))
     others = F.greatest(F.size("lines") - 1, F.lit(0))
     neighbours = F.zip_with(F.slice("lines", 1, others), F.slice("lines", 2, others), lambda a, b: F.xxhash64(a, b).bitwiseOR(F.lit(1)))
-    long = F.filter("lines", lambda x: x.bitwiseAND(F.lit(1)) != 0)
-    return written.select("key", F.explode(F.array_distinct(F.concat(long, neighbours))).alias("part"))
+    whole = F.array(F.col("key.text").bitwiseOR(F.lit(1)))
+    return written.select("key", F.explode(F.array_distinct(F.concat("lines", neighbours, whole))).alias("part"))
 
 
 def _pairs(held: DataFrame, rare_line_docs: int) -> DataFrame:
@@ -88,9 +89,7 @@ def _pairs(held: DataFrame, rare_line_docs: int) -> DataFrame:
     parts = held.groupBy("part").agg(F.min("key").alias("first"), F.count("*").alias("n")).where("n > 1")
     shared = held.join(parts, "part")
     with_first = shared.where("part % 2 != 0 and key != first").select("key", "first")
-    # Dealt anew, so that the join above may split the rows of a very common line.
-    few = shared.where(F.col("n") <= rare_line_docs).repartition("part")
-    few = few.groupBy("part").agg(F.sort_array(F.collect_list("key")).alias("keys"))
+    few = shared.where(F.col("n") <= rare_line_docs).groupBy("part").agg(F.sort_array(F.collect_list("key")).alias("keys"))
     few = few.select("keys", F.posexplode("keys").alias("i", "key"))
     with_all = few.select("key", F.explode(F.slice("keys", F.lit(1), F.col("i"))).alias("first"))
     return with_first.union(with_all).distinct()

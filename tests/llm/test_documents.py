@@ -118,6 +118,13 @@ def test_a_block_leaves_though_an_older_document_has_its_long_line(spark):
     assert kept == docs | {2: "own\nshort", 3: "other\nend"}
 
 
+def test_short_lines_count_when_rare_or_in_a_whole_copy(spark):
+    docs = {1: "a rose\n\nis red", 2: "a rose\nwas red", 3: "床前明月光\n疑是地上霜", 4: "疑是地上霜\n舉頭望明月"}
+    docs |= {i: f"{i}\n\nyes" for i in range(10, 40)} | {50: "yes", 51: "yes"}
+    kept = {r.doc_id: r.text for r in delete_aligned_lines(frame(spark, docs)).collect()}
+    assert kept == docs | {2: "was red", 4: "舉頭望明月", 51: ""}
+
+
 def test_fingerprints_follow_edits_and_order(spark, texts):
     w = texts[1].split()
     docs = frame(spark, texts | {40: " ".join(w[150:] + w[:150]), 41: texts[4]})
