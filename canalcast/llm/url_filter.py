@@ -3,7 +3,8 @@
 The tree is built level by level. Under a template, path segments that are many and rare
 are variable (numbers, titles) and become one wildcard. Of the others, those whose share
 of blocked urls can't be told from their parent's are merged. A template is rejected when
-its share of blocked urls, smoothed with that of the template above, is high enough.
+its share of blocked urls, smoothed with that of the template above, is high enough. A
+level that brings no other labels, or where the path has ended, leaves the share as it is.
 
 The urls that a rule decides serve as labels. A url that the rules leave open is judged
 by the deepest template it fits.
@@ -72,7 +73,7 @@ def _grow(urls: DataFrame, level: int) -> DataFrame:
     urls = urls.withColumn("segment", F.expr(f"coalesce(get(segments, {level}), '')"))
     sums = [F.sum(c).alias(c) for c in ("n", "labelled", "blocked")]
     nodes = urls.groupBy("host", "template", "segment", "share").agg(*sums)
-    above = nodes.groupBy("host", "template").agg(F.count("*").alias("kinds"), F.sum("n").alias("n_above"))
+    above = nodes.groupBy("host", "template").agg(F.count("*").alias("kinds"), F.sum("n").alias("n_above"), F.sum("labelled").alias("labelled_above"))
     nodes = nodes.join(above, ["host", "template"])
     variable = (F.col("kinds") > VARIABLE_KINDS) & (F.col("n") < VARIABLE_SHARE * F.col("n_above"))
     apart = F.col("blocked") - F.col("share") * F.col("labelled")
@@ -84,9 +85,10 @@ def _grow(urls: DataFrame, level: int) -> DataFrame:
         .otherwise(F.concat(F.lit("/"), "segment"))
     )
     nodes = nodes.withColumn("branch", branch)
-    merged = nodes.groupBy("host", "template", "branch", "share").agg(F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked"))
+    merged = nodes.groupBy("host", "template", "branch", "share", "labelled_above").agg(F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked"))
     share = (F.col("blocked") + SMOOTHING_URLS * F.col("share")) / (F.col("labelled") + SMOOTHING_URLS)
-    merged = merged.select("host", "template", "branch", share.alias("new_share"))
+    same = (F.col("branch") == "") | (F.col("labelled") == F.col("labelled_above"))
+    merged = merged.select("host", "template", "branch", F.when(same, F.col("share")).otherwise(share).alias("new_share"))
     grown = nodes.select("host", "template", "segment", "branch").join(merged, ["host", "template", "branch"])
     return urls.join(grown, ["host", "template", "segment"]).select(
         "host", "path", "segments", "n", "labelled", "blocked",

@@ -109,6 +109,13 @@ def test_each_crawl_rule_gives_its_verdict(spark):
     ]
 
 
+def test_two_blocked_urls_dont_condemn_a_small_host(spark):
+    urls = ["http://small.com/de/1", "http://small.com/de/2", "http://small.com/en/27"] + [f"http://big.com/fr/{i}" for i in range(20)]
+    found = {r.page_id: r for r in judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), CRAWL_RULES).collect()}
+    assert [found[i].verdict for i in range(3)] == ["block", "block", "allow"]
+    assert found[2].blocked_share == pytest.approx((2 + 5 * 2 / 22) / 7)
+
+
 def test_best_branch_of_a_reply_tree_reads_back(spark):
     # Invented turns that try to close or open a turn themselves.
     rows = [
