@@ -6,7 +6,7 @@ of blocked urls can't be told from their parent's are merged. A template is reje
 its share of blocked urls, smoothed with that of the template above, is high enough. A
 level that brings no other labels, or where the path has ended, leaves the share as it is.
 
-The urls that a rule decides serve as labels. A url that the rules leave open is judged
+The urls that a rule decides serve as labels, and more can be given. A url that the rules leave open is judged
 by the deepest template it fits.
 """
 
@@ -96,12 +96,14 @@ def _grow(urls: DataFrame, level: int) -> DataFrame:
     )
 
 
-def judge_urls(pages: DataFrame, rules: list[UrlRule], depth: int = DEPTH) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: list[UrlRule], depth: int = DEPTH, labels: DataFrame | None = None) -> DataFrame:
     """Per row of ``pages`` (page_id, url): host, path, rule, verdict, template and blocked_share.
 
     ``rule`` is the longest rule that fits, else null, and then its verdict holds. A null url
     or one without ``://`` has an empty host and path, which form a template of their own.
     Segments below ``depth`` don't split templates. Without any label nothing is blocked.
+    ``labels`` (url, verdict: allow or block) are further urls for the templates to learn from,
+    whether or not they are among the pages.
     """
     checkpoint_root(pages.sparkSession)
     host, path = F.col("host"), F.col("path")
@@ -109,7 +111,10 @@ def judge_urls(pages: DataFrame, rules: list[UrlRule], depth: int = DEPTH) -> Da
     name, verdict = longest_rule(rules, host, path)
     ruled = parsed.select("page_id", "host", "path", name.alias("rule"), verdict.alias("ruled"))
 
-    urls = ruled.groupBy("host", "path").agg(
+    known = ruled.select("host", "path", "ruled")
+    if labels is not None:
+        known = known.union(labels.select(url_host(F.col("url")), url_path(F.col("url")), "verdict"))
+    urls = known.groupBy("host", "path").agg(
         F.count("*").alias("n"), F.count("ruled").alias("labelled"), F.count(F.when(F.col("ruled") == "block", 1)).alias("blocked")
     ).checkpoint()
     whole = urls.agg(F.sum("blocked").alias("b"), F.sum("labelled").alias("l")).first()

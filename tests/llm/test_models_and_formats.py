@@ -116,6 +116,13 @@ def test_two_blocked_urls_dont_condemn_a_small_host(spark):
     assert found[2].blocked_share == pytest.approx((2 + 5 * 2 / 22) / 7)
 
 
+def test_templates_learn_from_labelled_urls(spark):
+    pages = spark.createDataFrame([(1, "http://a.net/ads/7"), (2, "http://a.net/news/7")], "page_id long, url string")
+    rows = [(f"http://a.net/{part}/{i}", verdict) for part, verdict in (("ads", "block"), ("news", "allow")) for i in range(100, 160)]
+    found = judge_urls(pages, CRAWL_RULES, labels=spark.createDataFrame(rows, "url string, verdict string")).collect()
+    assert {r.page_id: (r.rule, r.verdict) for r in found} == {1: (None, "block"), 2: (None, "allow")}
+
+
 def test_best_branch_of_a_reply_tree_reads_back(spark):
     # Invented turns that try to close or open a turn themselves.
     rows = [
