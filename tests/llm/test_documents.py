@@ -95,6 +95,13 @@ def test_benchmark_items_are_found_with_edits(spark, texts):
     assert without_benchmark_items(docs, benchmark.limit(0)).count() == docs.count()
 
 
+def test_short_benchmark_items_are_found(spark):
+    items = {1: "What is pi?", 2: "ada", 3: "圓周率", 4: "?!", 5: "who wrote hamlet now"}
+    docs = {1: "So: what is PI?", 2: "Canada, adage", 3: "by Ada.", 4: "求圓周率是多少?!", 5: "Who wrote Hamlet n0w", 6: "whX wrote hamlet n0w", 7: "ada"}
+    found = benchmark_matches(frame(spark, docs), spark.createDataFrame(list(items.items()), "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id, r.edits) for r in found.collect()) == [(1, 1, 0), (3, 2, 0), (4, 3, 0), (5, 5, 1), (7, 2, 0)]
+
+
 def test_patience_alignment_keeps_order():
     assert aligned_lines([1, 2, 3, 4], [9, 2, 3, 8, 4]) == [1, 2, 4]
     assert aligned_lines([1, 2, 3], [3, 1, 2]) == [1, 2]
