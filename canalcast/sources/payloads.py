@@ -39,6 +39,7 @@ FORECAST_SCHEMA = f"struct<daily:struct<time:array<string>,{_FORECAST_DAILY}>>"
 CATALOG_SCHEMA = "array<array<string>>"
 SERIES_SCHEMA = "struct<data:array<array<string>>>"
 GAUGE_SCHEMA = f"array<{SERIES_SCHEMA}>"
+BODY_SCHEMAS = {"weather": WEATHER_SCHEMA, "forecast": FORECAST_SCHEMA, "catalog": CATALOG_SCHEMA}
 
 # The next number outside quotes, after any quoted texts and other signs before it.
 _BARE_NUMBER = (
@@ -78,9 +79,16 @@ def explode_rows(df: DataFrame, keep: list[str], array: Column) -> DataFrame:
     return rows.where(F.col("pos").isNotNull())
 
 
-def body_key(body: str = "body") -> Column:
+def body_key(payloads: DataFrame) -> Column:
     """Compact identity of a response body, used to break fetch-time ties."""
-    return F.xxhash64(F.col(body)).alias("body_key")
+    return F.col("body_key") if "body_key" in payloads.columns else F.xxhash64("body").alias("body_key")
+
+
+def parsed_column(payloads: DataFrame, source: str) -> Column:
+    """The parsed bodies of one source: those of ``parse_responses``, else parsed here."""
+    if f"parsed_{source}" in payloads.columns:
+        return F.col(f"parsed_{source}")
+    return parse_gauge_body(F.col("body")) if source == "gauge" else parse_body(F.col("body"), BODY_SCHEMAS[source])
 
 
 def _same_length(arrays: list[Column], n: Column) -> Column:
@@ -122,7 +130,7 @@ def forecast_shape(parsed: Column) -> tuple[Column, Column]:
 def _parsed_weather(payloads: DataFrame) -> DataFrame:
     """Weather payload rows with the parsed body ``j`` and a ``usable`` flag."""
     w = payloads.where(F.col("source") == "weather").select(
-        "site_id", "fetched_at", body_key(), parse_body(F.col("body"), WEATHER_SCHEMA).alias("j")
+        "site_id", "fetched_at", body_key(payloads), parsed_column(payloads, "weather").alias("j")
     )
     usable, _ = weather_shape(F.col("j"))
     return w.withColumn("usable", usable)
@@ -212,6 +220,31 @@ def decode_weather_hourly(payloads: DataFrame) -> DataFrame:
     )
 
 
+def decode_supplied_hours(payloads: DataFrame) -> DataFrame:
+    """Hourly rain of the days that a usable weather payload row gives daily values for.
+
+    Columns: site_id, fetched_at, body_key, datum, datum_uur, neerslag_mm_uur. Each of its
+    days also comes once without an hour, so that a day without hours isn't overlooked when
+    one payload is chosen for each day.
+    """
+    w = _parsed_weather(payloads)
+    days = F.array_distinct(F.transform("j.daily.time", lambda t: t.try_cast("date")))
+    w = w.select("site_id", "fetched_at", "body_key", "usable", "j.hourly", days.alias("days"))
+    hours = F.arrays_zip(F.col("hourly.time").alias("t"), F.col("hourly.precipitation").alias("p"))
+    no_hour = F.struct(F.lit(None).cast("string").alias("t"), F.lit(None).cast("double").alias("p"))
+    entries = F.concat(
+        F.transform(hours, lambda h: F.struct(F.lit(None).cast("date").alias("day"), h.alias("hour"))),
+        F.transform("days", lambda d: F.struct(d.alias("day"), no_hour.alias("hour"))),
+    )
+    rows = explode_rows(w, ["site_id", "fetched_at", "body_key", "days"], F.when(F.col("usable"), entries))
+    hour = wall_clock_timestamp(F.col("col.hour.t"))
+    dated = rows.select(
+        "site_id", "fetched_at", "body_key", "days", F.coalesce("col.day", F.to_date(hour)).alias("datum"),
+        hour.alias("datum_uur"), nan_to_null(F.col("col.hour.p")).alias("neerslag_mm_uur"),
+    )
+    return dated.where(F.array_contains("days", F.col("datum"))).drop("days")
+
+
 def decode_forecast(payloads: DataFrame) -> DataFrame:
     """One record per usable forecast payload row and 0-based day position.
 
@@ -220,7 +253,7 @@ def decode_forecast(payloads: DataFrame) -> DataFrame:
     and zero as null, integer weather code) and sunshine_s, the raw seconds.
     """
     f = payloads.where(F.col("source") == "forecast").select(
-        "site_id", "fetched_at", body_key(), parse_body(F.col("body"), FORECAST_SCHEMA).alias("j")
+        "site_id", "fetched_at", body_key(payloads), parsed_column(payloads, "forecast").alias("j")
     )
     usable, _ = forecast_shape(F.col("j"))
     daily = F.col("j.daily")
@@ -258,7 +291,7 @@ def decode_catalog(payloads: DataFrame) -> DataFrame:
     Columns: site_id, station, parameter, fetched_at, pos, ts_id.
     """
     c = payloads.where(F.col("source") == "catalog").select(
-        "site_id", "station", "parameter", "fetched_at", parse_body(F.col("body"), CATALOG_SCHEMA).alias("j")
+        "site_id", "station", "parameter", "fetched_at", parsed_column(payloads, "catalog").alias("j")
     )
     rows = explode_rows(c, ["site_id", "station", "parameter", "fetched_at"], F.col("j"))
     return rows.where(F.col("pos") >= 1).select(
@@ -278,9 +311,9 @@ def decode_gauge_pairs(payloads: DataFrame, as_written: bool = False) -> DataFra
     text: a number, a string without quotes, or null). With ``as_written``, numbers
     keep their written form, such as 1.10 or 1e3, which costs a second pass over the body.
     """
-    body = F.regexp_replace("body", _BARE_NUMBER, '$1"$2"') if as_written else F.col("body")
+    quoted = parse_gauge_body(F.regexp_replace("body", _BARE_NUMBER, '$1"$2"')) if as_written else parsed_column(payloads, "gauge")
     g = payloads.where(F.col("source") == "gauge").select(
-        "site_id", "ts_id", "fetched_at", body_key(), parse_gauge_body(body).alias("j")
+        "site_id", "ts_id", "fetched_at", body_key(payloads), quoted.alias("j")
     )
     data = F.col("j.data")
     pairs = explode_rows(g, ["site_id", "ts_id", "fetched_at", "body_key"], data).withColumnRenamed("col", "pair")
@@ -322,7 +355,15 @@ def decode_gauge_readings(payloads: DataFrame) -> DataFrame:
 
 
 def classify_payloads(payloads: DataFrame) -> DataFrame:
-    """Status of every landed response, duplicates included.
+    """Status of every landed response, duplicates included (see ``parse_responses``)."""
+    return parse_responses(payloads).select("site_id", "source", "station", "parameter", "ts_id", "fetched_at", "status")
+
+
+def parse_responses(payloads: DataFrame) -> DataFrame:
+    """Landed responses with their status and parsed body, which all decoders can read.
+
+    Adds body_key, status and parsed_weather, parsed_forecast, parsed_catalog and
+    parsed_gauge (null but for the row's own source).
 
     'unparsable' when the body is not JSON at all (empty or cut-off text).
     weather/forecast: 'ok' when usable, 'ragged' when all arrays are present
@@ -337,12 +378,9 @@ def classify_payloads(payloads: DataFrame) -> DataFrame:
     """
     body = F.col("body")
     source = F.col("source")
-    parsed = payloads.select(
-        "site_id", "source", "station", "parameter", "ts_id", "fetched_at", "body",
-        F.when(source == "weather", parse_body(body, WEATHER_SCHEMA)).alias("_w"),
-        F.when(source == "forecast", parse_body(body, FORECAST_SCHEMA)).alias("_f"),
-        F.when(source == "catalog", parse_body(body, CATALOG_SCHEMA)).alias("_c"),
-        F.when(source == "gauge", parse_gauge_body(body)).alias("_g"),
+    sources = ["weather", "forecast", "catalog", "gauge"]
+    parsed = payloads.withColumn("body_key", body_key(payloads)).select(
+        "*", *(F.when(source == s, parsed_column(payloads, s)).alias(f"parsed_{s}") for s in sources)
     )
     # As in parse_body: an end mark shows that the body is one whole JSON value.
     value = F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"end"]')))
@@ -357,9 +395,9 @@ def classify_payloads(payloads: DataFrame) -> DataFrame:
         F.coalesce(kind("$[0][0].data"), F.lit("VOID")).isin("VOID", "ARRAY<VOID>")
         & F.try_variant_get(value, "$[0][0].data[0]", "variant").isNull()
     )
-    w_ok, w_ragged = weather_shape(F.col("_w"))
-    f_ok, f_ragged = forecast_shape(F.col("_f"))
-    cat = F.col("_c")
+    w_ok, w_ragged = weather_shape(F.col("parsed_weather"))
+    f_ok, f_ragged = forecast_shape(F.col("parsed_forecast"))
+    cat = F.col("parsed_catalog")
 
     status = (
         F.when(source == "weather",
@@ -372,14 +410,12 @@ def classify_payloads(payloads: DataFrame) -> DataFrame:
               .when(F.size(cat) == 1, "not_found")
               .otherwise("bad_shape"))
         .when(source == "gauge",
-              F.when(F.size("_g.data") > 0, "ok")
+              F.when(F.size("parsed_gauge.data") > 0, "ok")
               .when(valid & (no_elements | no_data), "empty")
               .otherwise(rejected))
         .otherwise(rejected)
     )
-    return parsed.select(
-        "site_id", "source", "station", "parameter", "ts_id", "fetched_at", status.alias("status")
-    )
+    return parsed.withColumn("status", status)
 
 
 def gauge_day_stats_in_row(payloads: DataFrame) -> DataFrame:
@@ -392,8 +428,7 @@ def gauge_day_stats_in_row(payloads: DataFrame) -> DataFrame:
     n_values, n_exact, sum_exact, sum_double, max_value, min_value.
     """
     g = payloads.where(F.col("source") == "gauge").select(
-        "site_id", "ts_id", "fetched_at", body_key(),
-        parse_gauge_body(F.col("body")).alias("j"),
+        "site_id", "ts_id", "fetched_at", body_key(payloads), parsed_column(payloads, "gauge").alias("j")
     )
     readings = F.filter(
         F.transform(

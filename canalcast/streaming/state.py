@@ -11,19 +11,11 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from canalcast.operators.selection import first_per_key
-
-
-def read_if_present(spark: SparkSession, folder: str) -> DataFrame | None:
-    """The Parquet data under ``folder``, or None when nothing was written there yet."""
-    try:
-        return spark.read.parquet(folder)
-    except AnalysisException:
-        return None
+from canalcast.store import read_if_present
 
 
 def committed_versions(spark: SparkSession, folder: str) -> list[int]:
