@@ -63,7 +63,11 @@ def gauge_daily_stats(readings: DataFrame, resolved: DataFrame, ranges: DataFram
     only days inside each site's range are kept; the range is applied to the
     per-payload day statistics, after readings were reduced map-side.
     """
-    per_payload = payload_day_stats(readings)
+    return stats_of_gauge_days(payload_day_stats(readings), resolved, ranges)
+
+
+def stats_of_gauge_days(per_payload: DataFrame, resolved: DataFrame, ranges: DataFrame | None = None) -> DataFrame:
+    """``gauge_daily_stats`` from the partial statistics of each payload and day."""
     if ranges is not None:
         per_payload = within_range(per_payload, ranges)
     day_stats = earliest_fetch(per_payload, ["site_id", "ts_id", "datum"])

@@ -20,7 +20,7 @@ from canalcast.columns import (
     typed_null,
 )
 from canalcast.functions import compass_label, exact_decimal, round_decimal_half_even, round_half_even
-from canalcast.operators.selection import first_per_key, row_fingerprint
+from canalcast.operators.selection import first_per_key, smallest_row
 
 FIRST_LOAD_DAYS = 90
 ROLLING_WINDOWS = {"neerslag_24u_mm": 1, "neerslag_48u_mm": 2, "neerslag_72u_mm": 3}
@@ -76,8 +76,8 @@ def within_range(rows: DataFrame, ranges: DataFrame) -> DataFrame:
 
 
 def one_row_per_day(history: DataFrame) -> DataFrame:
-    """Distinct site-days of history; where stored copies differ, a fixed one wins."""
-    return first_per_key(history, SITE_DAY, [row_fingerprint(STORED_COLUMNS)])
+    """Distinct site-days of history; where stored copies differ, the smallest wins."""
+    return first_per_key(history, SITE_DAY, smallest_row(STORED_COLUMNS))
 
 
 def with_columns(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -100,7 +100,7 @@ def merge_history(history: DataFrame, new_days: DataFrame) -> DataFrame:
     the new day has a value. Either side may be empty.
     """
     stacked = stack_history(history, new_days)
-    order = [F.when(F.col("origin") == "stored", 0).otherwise(1), row_fingerprint(STORED_COLUMNS)]
+    order = [F.when(F.col("origin") == "stored", 0).otherwise(1), *smallest_row(STORED_COLUMNS)]
     return first_per_key(stacked, SITE_DAY, order).drop("origin")
 
 

@@ -25,6 +25,6 @@ def earliest_fetch(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return first_per_key(df, keys, [F.col("fetched_at").asc(), F.col("body_key").asc()])
 
 
-def row_fingerprint(columns: Sequence[str]) -> Column:
-    """A hash over whole rows, so a choice among differing duplicates is repeatable."""
-    return F.xxhash64(*[F.col(c) for c in columns])
+def smallest_row(columns: Sequence[str]) -> list[Column]:
+    """An order over whole rows, column by column with nulls first, so a choice among copies is repeatable."""
+    return [F.col(c).asc_nulls_first() for c in columns]

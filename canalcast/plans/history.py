@@ -32,8 +32,13 @@ def new_days(
     (gauge-only days drop). Ranges are applied before any selection, so only
     the new days' payload rows are shuffled.
     """
+    return days_to_add(payloads_weather, G.payload_day_stats(readings), resolved, ranges)
+
+
+def days_to_add(payloads_weather: DataFrame, gauge_days: DataFrame, resolved: DataFrame, ranges: DataFrame) -> DataFrame:
+    """``new_days`` from the partial gauge statistics of each payload and day."""
     weather = earliest_weather_days(H.within_range(payloads_weather, ranges))
-    stats = G.gauge_daily_stats(readings, resolved, ranges)
+    stats = G.stats_of_gauge_days(gauge_days, resolved, ranges)
     return G.attach_gauges(weather, G.gauges_wide(stats)).select(*NEW_DAY_COLUMNS)
 
 

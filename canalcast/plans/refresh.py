@@ -1,9 +1,6 @@
-"""The daily refresh and what is published from it.
+"""The daily refresh as one lazy plan, and what is published from it.
 
-``published_days`` is the refresh as one lazy plan. ``run_daily_refresh`` is
-the job: it reads the stored history, writes the new history as a new table
-version (never over the one being read), keeps rejected payloads with their
-reason, publishes one document per site and records per-site counts.
+The job that saves what a refresh leaves behind is in ``canalcast.plans.daily``.
 """
 
 from __future__ import annotations
@@ -29,9 +26,7 @@ from canalcast.plans.gauges import resolved_series
 from canalcast.plans.payloads import _forecast, current_forecast
 from canalcast.plans.samples import stored_samples
 from canalcast.session import run_folder
-from canalcast.sources.payloads import classify_payloads
-from canalcast.sources.tables import read_payloads
-from canalcast.streaming.state import read_if_present
+from canalcast.store import read_if_present
 
 # Regression settings of the E. coli / rainfall fit.
 MIN_FIT_SAMPLES = 3
@@ -46,51 +41,6 @@ def published_days(spark: SparkSession, tables_dir: str, as_of=inputs.DEFAULT_AS
     return H.publish_days(merged, stored_samples(spark, tables_dir))
 
 
-def daily_refresh(spark: SparkSession, tables_dir: str, as_of=inputs.DEFAULT_AS_OF) -> DataFrame:
-    """Run the daily refresh for all sites and return the published rows it wrote."""
-    return run_daily_refresh(spark, tables_dir, run_folder(spark, "daily_refresh"), as_of)["published"]
-
-
-def run_daily_refresh(spark: SparkSession, tables_dir: str, out_dir: str, as_of=inputs.DEFAULT_AS_OF) -> dict:
-    """The daily job. Writes under ``out_dir``:
-
-    - ``samples/as_of=<date>``: the typed sample table read from the sample files,
-    - ``history/as_of=<date>``: the new history version (stored layout),
-    - ``published/as_of=<date>``: published rows (with trailing sums and labels),
-    - ``quarantine/as_of=<date>``: payloads fetched by ``as_of`` that are not usable, with status,
-    - ``documents``: one JSON document per site,
-    - ``counts``: stored, sample, new and published row counts per site.
-
-    Returns the written tables, read back.
-    """
-    day = str(H.as_date(as_of))
-    stored, days = new_site_days_as_of(spark, tables_dir, as_of)
-    stored_samples(spark, tables_dir).write.mode("overwrite").parquet(f"{out_dir}/samples/as_of={day}")
-    samples = spark.read.parquet(f"{out_dir}/samples/as_of={day}")
-    published = H.publish_days(H.merge_history(stored, days), samples)
-    published.write.mode("overwrite").parquet(f"{out_dir}/published/as_of={day}")
-    pub = spark.read.parquet(f"{out_dir}/published/as_of={day}")
-    pub.select(*STORED_COLUMNS).write.mode("overwrite").parquet(f"{out_dir}/history/as_of={day}")
-
-    statuses = classify_payloads(read_payloads(spark, tables_dir).where(H.fetched_by(as_of)))
-    statuses.where(F.col("status") != "ok").write.mode("overwrite").parquet(f"{out_dir}/quarantine/as_of={day}")
-
-    forecast = current_forecast(_forecast(spark, tables_dir), as_of)
-    docs = site_documents(inputs.sites(spark, tables_dir), pub, samples, forecast, as_of)
-    write_documents(docs, f"{out_dir}/documents")
-
-    new_keys = pub.select(*SITE_DAY).join(stored.select(*SITE_DAY), SITE_DAY, "left_anti")
-    counts = refresh_counts_of(inputs.sites(spark, tables_dir), stored, samples, new_keys, pub)
-    counts.write.mode("overwrite").parquet(f"{out_dir}/counts/as_of={day}")
-    return {
-        "published": pub,
-        "history": spark.read.parquet(f"{out_dir}/history/as_of={day}"),
-        "counts": spark.read.parquet(f"{out_dir}/counts/as_of={day}"),
-        "documents": f"{out_dir}/documents",
-        "quarantine": f"{out_dir}/quarantine/as_of={day}",
-    }
-
-
 def refresh_counts_of(
     sites: DataFrame, stored: DataFrame, samples: DataFrame, new_rows: DataFrame, published: DataFrame
 ) -> DataFrame:

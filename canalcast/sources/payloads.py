@@ -129,11 +129,12 @@ def forecast_shape(parsed: Column) -> tuple[Column, Column]:
 
 def _parsed_weather(payloads: DataFrame) -> DataFrame:
     """Weather payload rows with the parsed body ``j`` and a ``usable`` flag."""
+    known = "status" in payloads.columns
     w = payloads.where(F.col("source") == "weather").select(
-        "site_id", "fetched_at", body_key(payloads), parsed_column(payloads, "weather").alias("j")
+        "site_id", "fetched_at", body_key(payloads), parsed_column(payloads, "weather").alias("j"),
+        *([(F.col("status") == "ok").alias("usable")] if known else []),
     )
-    usable, _ = weather_shape(F.col("j"))
-    return w.withColumn("usable", usable)
+    return w.withColumn("usable", F.col("usable") if known else weather_shape(F.col("j"))[0])
 
 
 def _days_with_peaks(weather: DataFrame, days: Column) -> DataFrame:

@@ -130,6 +130,12 @@ def write_sample_files(spark: SparkSession, samples: DataFrame, folder: str) ->
     )
 
 
+def read_sample_contents(spark: SparkSession, root: str, folders: list[str]) -> DataFrame:
+    """(site_id, run, content) of the sample files in ``folders`` (``<root>/run=<n>``)."""
+    files = spark.read.option("basePath", root).text(folders, wholetext=True)
+    return files.select(F.col("site_id").cast("long").alias("site_id"), "run", F.col("value").alias("content"))
+
+
 def read_sample_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Read a folder written by ``write_sample_files`` back into typed samples."""
     files = spark.read.text(folder, wholetext=True).select(
