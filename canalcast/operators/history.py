@@ -154,12 +154,15 @@ def overlay_samples(days: DataFrame, samples: DataFrame) -> DataFrame:
     return joined.select(*cols)
 
 
-def publish_days(history: DataFrame, samples: DataFrame) -> DataFrame:
-    """Published daily rows: trailing sums over each site's days, sample overlay, wind label."""
-    summed = rolling_rain(with_columns(history, STORED_COLUMNS))
+def publish_days(history: DataFrame, samples: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Published daily rows: trailing sums over each site's days, sample overlay, wind label.
+
+    ``keep`` names further columns of ``history`` to pass on.
+    """
+    summed = rolling_rain(with_columns(history, [*STORED_COLUMNS, *keep]))
     overlaid = overlay_samples(summed, samples)
     labelled = overlaid.withColumn("windrichting_naam", compass_label(F.col("windrichting_graden")))
-    return labelled.select(*PUBLISHED_COLUMNS)
+    return labelled.select(*PUBLISHED_COLUMNS, *keep)
 
 
 def duplicate_keys(history: DataFrame) -> DataFrame:
