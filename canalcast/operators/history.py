@@ -66,13 +66,13 @@ def missing_range(sites: DataFrame, history: DataFrame, as_of, look_back: int =
 
 
 def within_range(rows: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Rows whose site has a range and whose ``datum`` lies in it, both ends included."""
-    r = ranges.select("site_id", "start_datum", "eind_datum")
-    return (
-        rows.join(r, "site_id", "inner")
-        .where(F.col("datum").between(F.col("start_datum"), F.col("eind_datum")))
-        .drop("start_datum", "eind_datum")
-    )
+    """Rows whose site has a range and whose ``datum`` lies in it, both ends included.
+
+    Ranges are written out as days and joined on site and day, so a site with many rows
+    spreads over as many tasks as it has days.
+    """
+    days = ranges.select("site_id", F.explode(F.sequence("start_datum", "eind_datum")).alias("datum"))
+    return rows.join(days.distinct(), SITE_DAY, "left_semi")
 
 
 def one_row_per_day(history: DataFrame) -> DataFrame:

@@ -26,7 +26,6 @@ ROW_TABLES = {
     "weather": ["weather_days", "weather_hours"], "forecast": ["forecast_days"],
     "catalog": ["catalog_ids"], "gauge": ["gauge_readings"],
 }
-_FETCH = ["source", "site_id", "station", "parameter", "ts_id", "fetched_at"]
 
 
 def with_response_id(payloads: DataFrame) -> DataFrame:
@@ -38,11 +37,9 @@ def with_response_id(payloads: DataFrame) -> DataFrame:
 
 
 def _one_of_each(payloads: DataFrame) -> DataFrame:
-    """Each response once, with ``body_key``, the rank of its text among those fetched at the same time."""
-    fetch = Window.partitionBy(*_FETCH).orderBy("body")
-    copies = Window.partitionBy(*_FETCH, "body").orderBy("response_id")
-    ranked = payloads.withColumn("body_key", F.dense_rank().over(fetch).cast("long"))
-    return ranked.withColumn("_copy", F.row_number().over(copies)).where("_copy = 1").drop("_copy")
+    """Each response once, with the rank of its text as ``body_key``."""
+    copies = Window.partitionBy("source", "site_id", "station", "parameter", "ts_id", "fetched_at", "body_key").orderBy("response_id")
+    return P.rank_texts(payloads).withColumn("_copy", F.row_number().over(copies)).where("_copy = 1").drop("_copy")
 
 
 def ingest(store: RunStore, payloads: DataFrame) -> DataFrame:

@@ -124,8 +124,9 @@ def weather_with_peak(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dedupe_keep_first(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One whole weather row per site and day, the earliest fetch winning."""
-    days = W.earliest_weather_days(inputs.weather_days(spark, tables_dir))
+    """One whole weather row per site and day, the earliest fetch winning (of equal ones the smaller text)."""
+    payloads = P.rank_texts(inputs.payloads_as_of(spark, tables_dir, "weather"))
+    days = W.earliest_weather_days(P.decode_weather_daily(payloads, peaks=False))
     return days.select(*SITE_DAY, "fetched_at", *WEATHER_COLUMNS)
 
 

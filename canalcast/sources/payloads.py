@@ -15,7 +15,7 @@ choice between them cannot change any value.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from canalcast.columns import FORECAST_FIELDS, PEAK_COLUMN, WEATHER_FIELDS
@@ -84,6 +84,16 @@ def body_key(payloads: DataFrame) -> Column:
     return F.col("body_key") if "body_key" in payloads.columns else F.xxhash64("body").alias("body_key")
 
 
+def rank_texts(payloads: DataFrame) -> DataFrame:
+    """The payloads with ``body_key`` as the rank of their text among those of the same fetch.
+
+    Equal fetch times then go to the smaller text. This sends each response to another task
+    once, which also spreads their parsing.
+    """
+    same_fetch = Window.partitionBy("source", "site_id", "station", "parameter", "ts_id", "fetched_at").orderBy("body")
+    return payloads.withColumn("body_key", F.dense_rank().over(same_fetch).cast("long"))
+
+
 def parsed_column(payloads: DataFrame, source: str) -> Column:
     """The parsed bodies of one source: those of ``parse_responses``, else parsed here."""
     if f"parsed_{source}" in payloads.columns:
