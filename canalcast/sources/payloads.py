@@ -427,49 +427,3 @@ def parse_responses(payloads: DataFrame) -> DataFrame:
         .otherwise(rejected)
     )
     return parsed.withColumn("status", status)
-
-
-def gauge_day_stats_in_row(payloads: DataFrame) -> DataFrame:
-    """Per gauge response and local day, partial statistics computed inside the row.
-
-    All readings of a response sit in its body, so count, exact decimal sum,
-    maximum and minimum per day need no aggregation across rows (what a
-    stream needs to keep a single stateful aggregation). Columns match
-    ``payload_day_stats``: site_id, ts_id, fetched_at, body_key, datum, n,
-    n_values, n_exact, sum_exact, sum_double, max_value, min_value.
-    """
-    g = payloads.where(F.col("source") == "gauge").select(
-        "site_id", "ts_id", "fetched_at", body_key(payloads), parsed_column(payloads, "gauge").alias("j")
-    )
-    readings = F.filter(
-        F.transform(
-            F.col("j.data"),
-            lambda p: F.struct(
-                F.to_date(wall_clock_timestamp(F.get(p, 0))).alias("d"),
-                parse_number(F.get(p, 1)).alias("v"),
-            ),
-        ),
-        lambda r: r["d"].isNotNull(),
-    )
-    with_readings = g.select("site_id", "ts_id", "fetched_at", "body_key", readings.alias("_r"))
-    zero = F.lit(0).cast("decimal(38,10)")
-
-    def day_stats(day):
-        sel = F.filter(F.col("_r"), lambda r: r["d"] == day)
-        values = F.filter(F.transform(sel, lambda r: r["v"]), lambda v: v.isNotNull())
-        exact = F.transform(values, lambda v: v.try_cast("decimal(38,10)"))
-        return F.struct(
-            day.alias("datum"),
-            F.size(sel).cast("long").alias("n"),
-            F.size(values).cast("long").alias("n_values"),
-            F.size(F.filter(exact, lambda x: x.isNotNull())).cast("long").alias("n_exact"),
-            F.when(F.size(values) > 0, F.aggregate(exact, zero, lambda acc, x: F.try_add(acc, x).cast("decimal(38,10)")))
-            .alias("sum_exact"),
-            F.when(F.size(values) > 0, F.aggregate(values, F.lit(0.0), lambda acc, v: acc + v)).alias("sum_double"),
-            F.array_max(values).alias("max_value"),
-            F.array_min(values).alias("min_value"),
-        )
-
-    days = F.array_distinct(F.transform(F.col("_r"), lambda r: r["d"]))
-    stats = explode_rows(with_readings, ["site_id", "ts_id", "fetched_at", "body_key"], F.transform(days, day_stats))
-    return stats.select("site_id", "ts_id", "fetched_at", "body_key", "col.*")
