@@ -1,8 +1,8 @@
 """A text quality classifier: n-gram indicators scaled by naive Bayes, and a linear hinge-loss model.
 
 Features say which hashed byte n-grams a text has. Their log-count ratios between the two
-classes are taken over all labelled rows; the model is fitted by dual coordinate descent
-on at most ``FIT_ROWS`` of them. Scores are the model's margins as probabilities.
+classes are taken over at most ``RATIO_ROWS`` labelled rows; the model is fitted by dual
+coordinate descent on at most ``FIT_ROWS`` of them. Scores are the model's margins as probabilities.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from canalcast.llm.words import byte_blocks, mix
 from canalcast.session import checkpoint_root
 
+RATIO_ROWS = 50_000
 FIT_ROWS = 4000
 FEATURE_BITS = 15
 NGRAM_BYTES = (1, 2, 4)
@@ -120,18 +121,23 @@ def _sigmoid_fit(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]
     return max(float(theta[0]), 1e-3), float(theta[1])
 
 
-def fit_quality_model(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> QualityModel:
+def fit_quality_model(
+    docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS, ratio_rows: int = RATIO_ROWS
+) -> QualityModel:
     """Learn from ``labels`` (doc_id, label 0 or 1) of ``docs`` (doc_id, text).
 
+    Of more than ``ratio_rows`` labels, those with the smallest hashes of their ids count. They
+    are few enough to be broadcast, so no text moves to find the labelled ones.
     Rows with a null id or label are left out, and an id counts once. Without labels of
     both classes the model scores every text alike, by the smoothed share of label 1.
     """
     checkpoint_root(docs.sparkSession)
     labels = labels.where("doc_id is not null and label in (0, 1)").groupBy("doc_id").agg(F.max("label").alias("label"))
-    chosen = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_rows).select("doc_id", F.lit(True).alias("fit"))
-    labelled = labels.join(chosen, "doc_id", "left").withColumn("fit", F.coalesce("fit", F.lit(False)))
+    chosen = labels.withColumn("order", F.xxhash64("doc_id")).orderBy("order", "doc_id").limit(ratio_rows)
+    last = chosen.orderBy("order", "doc_id").limit(fit_rows).agg(F.max("order")).first()[0]
+    labelled = chosen.select("doc_id", "label", (F.col("order") <= F.lit(last)).alias("fit"))
     schema = "feature long, low long, high long, label long, features binary"
-    rows = docs.select("doc_id", "text").join(labelled, "doc_id").select("text", "label", "fit")
+    rows = docs.select("doc_id", "text").join(F.broadcast(labelled), "doc_id").select("text", "label", "fit")
     rows = rows.mapInArrow(_training_rows, schema).checkpoint()
 
     # One row per hashed n-gram and ``fit_rows`` rows reach the driver.
