@@ -27,7 +27,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from canalcast.llm.components import connected_components
@@ -164,20 +164,27 @@ def _index(words: int, percent: int, bits: int):
 
 
 def _differences(words: int):
-    """For pairs of texts, the shingles that only one of both has; only their number for a hub's single partner."""
+    """For pairs of texts, the shingles that only one of both has; only their number for a hub's single partner.
+
+    A pair comes as two rows, the hub's first. Copies of a row change nothing.
+    """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pair = first = None
         for batch in batches:
-            sizes, apart = [], []
-            sets = zip(shingle_sets(batch["text_hub"], words), shingle_sets(batch["text_one"], words))
-            for (hub, one), alone in zip(sets, batch["alone"].to_pylist()):
-                differences = np.setxor1d(hub, one, assume_unique=True).view(np.int64)
-                sizes.append((len(hub), len(one), len(differences)))
-                apart.append(differences[:0] if alone else differences)
-            sizes = np.array(sizes, np.int64).reshape(-1, 3)
-            columns = [batch["hub"], batch["one"], *(pa.array(x) for x in sizes.T)]
-            columns.append(pa.array(apart, pa.list_(pa.int64())))
-            yield pa.RecordBatch.from_arrays(columns, ["hub", "one", "hub_size", "size", "n_apart", "apart"])
+            found = []
+            rows = zip(*(batch[name].to_pylist() for name in ("hub", "one", "alone", "is_hub")), shingle_sets(batch["text"], words))
+            for hub, one, alone, is_hub, tokens in rows:
+                if is_hub:
+                    pair, first = (hub, one), tokens
+                elif pair == (hub, one):
+                    apart = np.setxor1d(first, tokens, assume_unique=True).view(np.int64)
+                    found.append((hub, one, len(first), len(tokens), len(apart), apart[:0] if alone else apart))
+                    pair = None
+            names = ["hub", "one", "hub_size", "size", "n_apart", "apart"]
+            columns = zip(*found) if found else [[]] * len(names)
+            types = [pa.int64()] * 5 + [pa.list_(pa.int64())]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
     return compare
 
@@ -255,17 +262,19 @@ def similar_document_groups(
     bits = min(64, (sets.count() * ENTRIES_PER_DOC).bit_length() + 16)
     known = docs.where("doc_id is not null")
     entries = known.mapInArrow(_index(words, percent, bits), "entry long, doc_id long")
-    shared = entries.groupBy("entry").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last")).where("hub < last")
-    pairs = entries.join(shared.select("entry", "hub"), "entry").where("hub != doc_id").select("hub", "doc_id").distinct()
+    held = entries.withColumn("hub", F.min("doc_id").over(Window.partitionBy("entry")))
+    pairs = held.where("hub != doc_id").select("hub", "doc_id").distinct()
     pairs = pairs.join(class_of, "doc_id").select(F.col("hub").alias("doc_id"), F.col("class_id").alias("one"))
     pairs = pairs.join(class_of, "doc_id").select(F.col("class_id").alias("hub"), "one").where("hub != one").distinct()
     partners = pairs.groupBy("hub").agg((F.count("*") == 1).alias("alone"))
     pairs = pairs.join(partners, "hub").checkpoint()
     partners = pairs.select("hub", "alone").distinct()
-    for side in ("hub", "one"):
-        pairs = pairs.join(known.select(F.col("doc_id").alias(side), F.col("text").alias(f"text_{side}")), side)
+    # Each text goes once to its pairs, then both texts of a pair meet.
+    sides = F.array(*(F.struct(F.col(c).alias("doc_id"), F.lit(c == "hub").alias("is_hub")) for c in ("hub", "one")))
+    texts = pairs.select("hub", "one", "alone", F.inline(sides)).join(known, "doc_id").drop("doc_id")
+    texts = texts.repartition("hub", "one").sortWithinPartitions("hub", "one", F.desc("is_hub"))
     schema = "hub long, one long, hub_size long, size long, n_apart long, apart array<long>"
-    stars = pairs.select("hub", "one", "alone", "text_hub", "text_one").mapInArrow(_differences(words), schema).checkpoint()
+    stars = texts.mapInArrow(_differences(words), schema).checkpoint()
     similar = (100 + percent) * F.col("n_apart") <= (100 - percent) * (F.col("hub_size") + F.col("size"))
     links = stars.where(similar).select(F.col("hub").alias("a"), F.col("one").alias("b"))
     # Where all are similar to the hub, or there is only one, nothing is left to compare.
