@@ -189,9 +189,12 @@ def _differences(words: int):
     return compare
 
 
-def _links_within(stars: DataFrame, percent: int) -> DataFrame:
+def _links_within(stars: DataFrame, known: DataFrame, percent: int) -> DataFrame:
     """Links between sets that were each compared with the same hub, without trying all pairs.
 
+    ``known`` (node, component) has what is connected already; only links between its
+    components are looked for, in the groups that hold several.
+
     Two sets differ where their differences from a third set differ. As the third set this
     takes the majority of the group: what most members have and the hub lacks, or the other
     way round, is turned over. Members that share no difference can then only be similar if
@@ -199,7 +202,10 @@ def _links_within(stars: DataFrame, percent: int) -> DataFrame:
     link is between members that share differences, which are few.
     """
     own = stars.select("hub", F.col("hub").alias("one"), F.col("hub_size").alias("size")).distinct()
-    members = stars.select("hub", "one", "size").distinct().union(own)
+    members = stars.select("hub", "one", "size").distinct().union(own).join(known.withColumnRenamed("node", "one"), "one", "left")
+    members = members.select("hub", "one", "size", F.coalesce("component", "one").alias("component")).checkpoint()
+    several = members.groupBy("hub").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("hub")
+    members, stars = members.join(several, "hub"), stars.join(several, "hub")
     apart = stars.select("hub", "one", F.explode("apart").alias("token")).distinct()
     groups = members.groupBy("hub").agg(F.count("*").alias("members"))
     usual = apart.groupBy("hub", "token").agg(F.count("*").alias("n")).join(groups, "hub").where("2 * n > members")
@@ -224,14 +230,15 @@ def _links_within(stars: DataFrame, percent: int) -> DataFrame:
     # Of two similar sets, the one with fewer differences shares one of its H / 2 + 1 rarest
     # with the H + 1 rarest of the other, H being the most that similar sets of the size differ in.
     most = (F.col("size") + F.floor(F.col("size") * 100 / percent)) * (100 - percent) / (100 + percent)
-    sized = members.select("hub", "one", "joined", F.size("marks").alias("n"), "marks", F.floor(most).cast("int").alias("most"))
+    sized = members.select("hub", "one", "joined", "component", F.size("marks").alias("n"), "marks", F.floor(most).cast("int").alias("most"))
     few = sized.select(
-        "hub", F.col("one").alias("other"), F.col("joined").alias("other_joined"), F.col("n").alias("other_n"),
+        "hub", F.col("one").alias("other"), F.col("joined").alias("other_joined"), F.col("n").alias("other_n"), F.col("component").alias("other_component"),
         F.explode(F.slice("marks", 1, F.floor(F.col("most") / 2).cast("int") + 1)).alias("token"),
     )
-    many = sized.select("hub", "one", "joined", "n", F.explode(F.slice("marks", 1, F.col("most") + 1)).alias("token"))
+    many = sized.select("hub", "one", "joined", "component", "n", F.explode(F.slice("marks", 1, F.col("most") + 1)).alias("token"))
     fewer = (F.col("other_n") < F.col("n")) | ((F.col("other_n") == F.col("n")) & (F.col("other") < F.col("one")))
-    pairs = many.join(few, ["hub", "token"]).where(fewer & ~(F.col("joined") & F.col("other_joined")))
+    apart_yet = (F.col("component") != F.col("other_component")) & ~(F.col("joined") & F.col("other_joined"))
+    pairs = many.join(few, ["hub", "token"]).where(fewer & apart_yet)
     pairs = pairs.select("hub", "one", "other").distinct()
     other = members.select("hub", F.col("one").alias("other"), F.col("gap").alias("other_gap"), F.col("marks").alias("other_marks"))
     pairs = pairs.join(members.select("hub", "one", "gap", "marks"), ["hub", "one"]).join(other, ["hub", "other"])
@@ -281,7 +288,7 @@ def similar_document_groups(
     settled = F.col("alone") | F.col("all_similar")
     open_hubs = stars.groupBy("hub").agg(F.min(similar).alias("all_similar")).join(partners, "hub").where(~settled)
     unsettled = stars.join(open_hubs.select("hub"), "hub")
-    groups = connected_components(links.union(_links_within(unsettled, percent)))
+    groups = connected_components(links.union(_links_within(unsettled, connected_components(links), percent)))
 
     classes = classes.select("key_a", "key_b", "class_id").join(groups, F.col("class_id") == F.col("node"), "left")
     classes = classes.select("key_a", "key_b", F.coalesce("component", "class_id").alias("component"))
