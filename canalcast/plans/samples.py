@@ -10,6 +10,7 @@ from canalcast.operators import samples as S
 from canalcast.operators.quality_class import quality_class
 from canalcast.plans.inputs import DEFAULT_AS_OF
 from canalcast.session import run_folder
+from canalcast.sources import sample_problems
 from canalcast.sources.samples_csv import parse_sample_files, read_sample_folder, write_sample_files
 from canalcast.sources.tables import read_table
 
@@ -28,6 +29,11 @@ def samples_csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored_samples(spark, tables_dir)
 
 
+def sample_file_problems(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines and values of the sample files that reading them silently drops."""
+    return sample_problems.sample_file_problems(read_table(spark, tables_dir, "sample_files"))
+
+
 def normalize_submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw form submissions trimmed and typed onto the 16 sample columns."""
     return S.normalize_submissions(_submissions(spark, tables_dir))

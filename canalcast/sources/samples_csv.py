@@ -22,12 +22,12 @@ from canalcast.operators.selection import first_per_key
 # from backtracking through long notes.
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _ANY_FIELD = rf'(?:{_QUOTED}[^,\r\n]*+|[^,\r\n]*+)'
-_RECORD = rf'{_ANY_FIELD}(?:,{_ANY_FIELD})*+'
+RECORD = rf'{_ANY_FIELD}(?:,{_ANY_FIELD})*+'
 # One field of a record that has a comma put in front.
 _FIELD = rf',({_QUOTED}(?=,|\z)|[^,]*+)'
 
 
-def _fields(record):
+def csv_fields(record):
     """Fields of one CSV record, quotes removed and doubled quotes undone."""
     raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD), 1)
     return F.transform(
@@ -47,17 +47,17 @@ def csv_records(files: DataFrame) -> DataFrame:
     the header.
     """
     records = F.filter(
-        F.regexp_extract_all(F.col("content"), F.lit(f"({_RECORD})"), 1),
+        F.regexp_extract_all(F.col("content"), F.lit(f"({RECORD})"), 1),
         lambda r: F.length(trim_space(r)) > 0,
     )
     with_header = files.select(
         "site_id",
-        _fields(F.get(records, 0)).alias("header"),
+        csv_fields(F.get(records, 0)).alias("header"),
         F.slice(records, 2, F.greatest(F.size(records) - 1, F.lit(0))).alias("data"),
     )
     exploded = with_header.select("site_id", "header", F.posexplode_outer("data")).where(F.col("pos").isNotNull())
     return exploded.select(
-        "site_id", (F.col("pos") + 1).alias("line"), "header", _fields(F.col("col")).alias("fields")
+        "site_id", (F.col("pos") + 1).alias("line"), "header", csv_fields(F.col("col")).alias("fields")
     )
 
 
