@@ -14,7 +14,6 @@ such a shorter sequence exactly.
 
 from __future__ import annotations
 
-import base64
 import os
 from collections import Counter
 from collections.abc import Iterator
@@ -23,9 +22,9 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from canalcast.session import checkpoint_root
 
@@ -34,19 +33,25 @@ STEP_TOKENS = 16
 END_ID = 0
 RANK_GROUP_ROWS = 2000
 GAP = 0.001
-#: How byte-level BPE cuts a text before merging; published with the vocabulary.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-SPECIAL_TOKENS = {"<|endoftext|>": 50256}
+#: Texts encoded at once. An encoding takes some hundred bytes for each token until its ids are taken.
+BATCH_TEXTS = 16
 _PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 _PLACED = f"{_PIECES}, sequence_id long, offset long"
 
 
 @lru_cache(maxsize=2)
-def byte_bpe(rank_file: str) -> tiktoken.Encoding:
-    """The byte-level BPE tokenizer of a file of base64 tokens and their ids."""
-    with open(rank_file, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS)
+def load_tokenizer(tokenizer_file: str) -> Tokenizer:
+    """The tokenizer of a JSON file, loaded once for each worker."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark gives every core a task of its own
+    return Tokenizer.from_file(tokenizer_file)
+
+
+def token_ids(texts: list[str | None], tokenizer_file: str) -> Iterator[np.ndarray]:
+    """Ids of each text and ``END_ID``, as little-endian 32-bit numbers; a null text counts as empty."""
+    tokenizer = load_tokenizer(tokenizer_file)
+    for at in range(0, len(texts), BATCH_TEXTS):
+        for found in tokenizer.encode_batch_fast([t or "" for t in texts[at : at + BATCH_TEXTS]], add_special_tokens=False):
+            yield np.array([*found.ids, END_ID], "<u4")
 
 
 def piece_starts(tokens: int, size: int = SEQUENCE_TOKENS, step: int = STEP_TOKENS) -> list[int]:
@@ -56,14 +61,11 @@ def piece_starts(tokens: int, size: int = SEQUENCE_TOKENS, step: int = STEP_TOKE
     return starts if end in starts or end == tokens else [*starts, end]
 
 
-def _cut(rank_file: str, size: int):
+def _cut(tokenizer_file: str, size: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = byte_bpe(rank_file)
         for batch in batches:
             rows, pieces = [], []
-            for row, text in enumerate(batch["text"]):
-                ids = tokenizer.encode_to_numpy(text.as_py() or "", allowed_special="all")
-                ids = np.append(ids, END_ID).astype("<u4")
+            for row, ids in enumerate(token_ids(batch["text"].to_pylist(), tokenizer_file)):
                 starts = piece_starts(len(ids), size)
                 for start, end in zip(starts, [*starts[1:], len(ids)]):
                     piece = ids[start:end]
@@ -191,7 +193,7 @@ def _ranked(pieces: DataFrame, total: int) -> DataFrame:
     return ranked.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", (F.col("before") + F.col("within")).alias("rank"))
 
 
-def pack_documents(docs: DataFrame, rank_file: str, size: int = SEQUENCE_TOKENS) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer_file: str, size: int = SEQUENCE_TOKENS) -> DataFrame:
     """One row per piece of a document: where it starts, its length, a checksum of its ids,
     the document's number of ids, and its sequence and offset there.
 
@@ -200,7 +202,7 @@ def pack_documents(docs: DataFrame, rank_file: str, size: int = SEQUENCE_TOKENS)
     are ignored; no documents give no rows.
     """
     checkpoint_root(docs.sparkSession)
-    pieces = docs.select("doc_id", "text").mapInArrow(_cut(rank_file, size), _PIECES).checkpoint()
+    pieces = docs.select("doc_id", "text").mapInArrow(_cut(tokenizer_file, size), _PIECES).checkpoint()
     # At most size / STEP_TOKENS + STEP_TOKENS rows reach the driver here: one for each length.
     demand = {row["length"]: row["count"] for row in pieces.groupBy("length").count().collect()}
     places = _places(cutting_stock(demand, size))
@@ -210,4 +212,4 @@ def pack_documents(docs: DataFrame, rank_file: str, size: int = SEQUENCE_TOKENS)
 def packed_documents(spark, tables_dir: str) -> DataFrame:
     """Where each piece of each document lies in the packed training sequences."""
     docs = spark.read.parquet(f"{tables_dir.rstrip('/')}/documents.parquet")
-    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))

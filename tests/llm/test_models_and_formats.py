@@ -2,20 +2,21 @@
 
 import os
 from collections import Counter
+from zlib import crc32
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
 from canalcast.llm.char_tagger import CharTagger
-from canalcast.llm.packing import byte_bpe, cutting_stock, pack_documents, piece_starts
+from canalcast.llm.packing import cutting_stock, pack_documents, piece_starts
 from canalcast.llm.personal_data import find_personal_data, luhn_valid, pattern_spans, train_tagger, written
 from canalcast.llm.quality import fit_quality_model, score_quality
 from canalcast.llm.reply_trees import format_reply_trees, read_loss_text, read_turns
 from canalcast.llm.url_filter import CRAWL_RULES, UrlRule, judge_urls
 from tests.llm.test_documents import frame, words
 
-RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
 def test_quality_of_unseen_texts(spark):
@@ -46,15 +47,18 @@ def test_cutting_stock_uses_every_piece():
 
 def test_packing_covers_each_id_once(spark):
     texts = {i: " ".join(words(i, 37 * i % 900)) for i in range(40)} | {50: None, 51: "", 52: " ".join(words(7, 5000)), 53: "a<|endoftext|>b"}
-    rows = pack_documents(frame(spark, texts), RANKS).toPandas()
-    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    rows = pack_documents(frame(spark, texts), TOKENIZER).toPandas()
+    tokenizer = Tokenizer.from_file(TOKENIZER)
     for doc_id, own in rows.sort_values("start").groupby("doc_id"):
         ids = tokenizer.encode(texts[doc_id] or "", add_special_tokens=False).ids
-        assert ids == byte_bpe(RANKS).encode(texts[doc_id] or "", allowed_special="all")
-        assert (own.start == own.length.cumsum() - own.length).all() and own.length.sum() == len(ids) + 1 == own.doc_tokens.iloc[0]
+        ids = [*ids, 0]
+        for piece in own.itertuples():
+            expected = b"".join(i.to_bytes(4, "little") for i in ids[piece.start : piece.start + piece.length])
+            assert piece.ids_crc32 == crc32(expected)
+        assert (own.start == own.length.cumsum() - own.length).all() and own.length.sum() == len(ids) == own.doc_tokens.iloc[0]
     for _, own in rows.sort_values("offset").groupby("sequence_id"):
         assert (own.offset == own.length.cumsum() - own.length).all() and own.length.sum() <= 1024
-    assert pack_documents(frame(spark, {}), RANKS).count() == 0
+    assert pack_documents(frame(spark, {}), TOKENIZER).count() == 0
 
 
 def test_tagger_gradients():
