@@ -13,9 +13,11 @@ matched on whole segments:
 - Empty segments match by chance. So there are spare segments: a set with no more empty
   ones than that must share another and leaves the empty ones out of the index.
 
-Equal sets are merged first. The sets under one index entry are compared exactly with the
-smallest of them, their hub. From the differences to the hub follows which of them are
-similar to each other, so a large group of near-copies is never expanded into all pairs.
+Equal sets are merged first. The sets that share index entries meet at the smallest of them,
+their hub. A group of bounded size is compared by one task, which skips pairs that are
+connected already or have too little in common by a count of hashed tokens. The sets of a
+larger group are compared exactly with the hub. From the differences to the hub follows which
+of them are similar to each other, so such a group is never expanded into all pairs.
 """
 
 from __future__ import annotations
@@ -38,6 +40,8 @@ SHINGLE_WORDS = 3
 THRESHOLD_PERCENT = 90
 CHANCE_MATCH_COST = 500.0
 ENTRIES_PER_DOC = 200
+#: Groups with more sets or tokens than this are not compared by one task.
+GROUP_SETS, GROUP_TOKENS = 2000, 4_000_000
 _LOW = np.uint64(0xFFFFFFFF)
 _HALF = np.uint64(32)
 
@@ -163,6 +167,48 @@ def _index(words: int, percent: int, bits: int):
     return index
 
 
+def links_among(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Places of similar sets, as many as connect all that are similar directly or through others."""
+    sizes = np.array([len(s) for s in sets])
+    width = 1 << min(10, max(6, int(sizes.mean()).bit_length()))
+    held = np.array([np.bincount((s & np.uint64(width - 1)).astype(np.int64), minlength=width) for s in sets], np.int32)
+    label, links = np.arange(len(sets)), []
+    for i in range(len(sets) - 1):
+        others = i + 1 + np.flatnonzero(label[i + 1 :] != label[i])
+        most_common = np.minimum(held[i], held[others]).sum(axis=1)
+        for j in others[(100 + percent) * most_common >= percent * (sizes[i] + sizes[others])].tolist():
+            if label[i] == label[j]:
+                continue
+            common = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+            if (100 + percent) * common >= percent * (sizes[i] + sizes[j]):
+                links.append((i, j))
+                label[label == label[j]] = label[i]
+    return links
+
+
+def _group_links(words: int, percent: int):
+    """Links between the texts of each group; the rows of a ``hub`` follow each other."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def linked() -> pa.RecordBatch:
+            found = np.array([(ids[i], ids[j]) for i, j in links_among(sets, percent)], np.int64).reshape(-1, 2)
+            return pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["a", "b"])
+
+        group, ids, sets = None, [], []
+        for batch in batches:
+            for hub, one, tokens in zip(batch["hub"].to_pylist(), batch["doc_id"].to_pylist(), shingle_sets(batch["text"], words)):
+                if hub != group:
+                    if len(ids) > 1:
+                        yield linked()
+                    group, ids, sets = hub, [], []
+                ids.append(one)
+                sets.append(tokens)
+        if len(ids) > 1:
+            yield linked()
+
+    return compare
+
+
 def _differences(words: int):
     """For pairs of texts, the shingles that only one of both has; only their number for a hub's single partner.
 
@@ -247,6 +293,24 @@ def _links_within(stars: DataFrame, known: DataFrame, percent: int) -> DataFrame
     return near.union(pairs.select("one", "other"))
 
 
+def _links_of_large_groups(pairs: DataFrame, known: DataFrame, links: DataFrame, words: int, percent: int) -> DataFrame:
+    """``links`` and those within the groups of ``pairs`` (hub, one, alone), each compared with its hub."""
+    partners = pairs.select("hub", "alone").distinct()
+    # Each text goes once to its pairs, then both texts of a pair meet.
+    sides = F.array(*(F.struct(F.col(c).alias("doc_id"), F.lit(c == "hub").alias("is_hub")) for c in ("hub", "one")))
+    texts = pairs.select("hub", "one", "alone", F.inline(sides)).join(known, "doc_id").drop("doc_id")
+    texts = texts.repartition("hub", "one").sortWithinPartitions("hub", "one", F.desc("is_hub"))
+    schema = "hub long, one long, hub_size long, size long, n_apart long, apart array<long>"
+    stars = texts.mapInArrow(_differences(words), schema).checkpoint()
+    similar = (100 + percent) * F.col("n_apart") <= (100 - percent) * (F.col("hub_size") + F.col("size"))
+    links = links.union(stars.where(similar).select(F.col("hub").alias("a"), F.col("one").alias("b")))
+    # Where all are similar to the hub, or there is only one, nothing is left to compare.
+    settled = F.col("alone") | F.col("all_similar")
+    open_hubs = stars.groupBy("hub").agg(F.min(similar).alias("all_similar")).join(partners, "hub").where(~settled)
+    unsettled = stars.join(open_hubs.select("hub"), "hub")
+    return links.union(_links_within(unsettled, connected_components(links), percent))
+
+
 def similar_document_groups(
     docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = THRESHOLD_PERCENT
 ) -> DataFrame:
@@ -263,7 +327,7 @@ def similar_document_groups(
     schema = "doc_id long, n_shingles long, key_a long, key_b long"
     sets = docs.mapInArrow(_set_keys(words), schema).checkpoint()
     classes = sets.where("n_shingles > 0").groupBy("key_a", "key_b").agg(F.min("doc_id").alias("class_id"))
-    class_of = sets.join(classes, ["key_a", "key_b"]).select("doc_id", "class_id").distinct().checkpoint()
+    class_of = sets.join(classes, ["key_a", "key_b"]).select("doc_id", "class_id", "n_shingles").distinct().checkpoint()
 
     # Entries are as short as their number allows: few match by chance, and those are sorted out below.
     bits = min(64, (sets.count() * ENTRIES_PER_DOC).bit_length() + 16)
@@ -271,24 +335,21 @@ def similar_document_groups(
     entries = known.mapInArrow(_index(words, percent, bits), "entry long, doc_id long")
     held = entries.withColumn("hub", F.min("doc_id").over(Window.partitionBy("entry")))
     pairs = held.where("hub != doc_id").select("hub", "doc_id").distinct()
-    pairs = pairs.join(class_of, "doc_id").select(F.col("hub").alias("doc_id"), F.col("class_id").alias("one"))
-    pairs = pairs.join(class_of, "doc_id").select(F.col("class_id").alias("hub"), "one").where("hub != one").distinct()
-    partners = pairs.groupBy("hub").agg((F.count("*") == 1).alias("alone"))
-    pairs = pairs.join(partners, "hub").checkpoint()
-    partners = pairs.select("hub", "alone").distinct()
-    # Each text goes once to its pairs, then both texts of a pair meet.
-    sides = F.array(*(F.struct(F.col(c).alias("doc_id"), F.lit(c == "hub").alias("is_hub")) for c in ("hub", "one")))
-    texts = pairs.select("hub", "one", "alone", F.inline(sides)).join(known, "doc_id").drop("doc_id")
-    texts = texts.repartition("hub", "one").sortWithinPartitions("hub", "one", F.desc("is_hub"))
-    schema = "hub long, one long, hub_size long, size long, n_apart long, apart array<long>"
-    stars = texts.mapInArrow(_differences(words), schema).checkpoint()
-    similar = (100 + percent) * F.col("n_apart") <= (100 - percent) * (F.col("hub_size") + F.col("size"))
-    links = stars.where(similar).select(F.col("hub").alias("a"), F.col("one").alias("b"))
-    # Where all are similar to the hub, or there is only one, nothing is left to compare.
-    settled = F.col("alone") | F.col("all_similar")
-    open_hubs = stars.groupBy("hub").agg(F.min(similar).alias("all_similar")).join(partners, "hub").where(~settled)
-    unsettled = stars.join(open_hubs.select("hub"), "hub")
-    groups = connected_components(links.union(_links_within(unsettled, connected_components(links), percent)))
+    pairs = pairs.join(class_of, "doc_id").select(F.col("hub").alias("doc_id"), F.col("class_id").alias("one"), F.col("n_shingles").alias("size"))
+    pairs = pairs.join(class_of, "doc_id").select(F.col("class_id").alias("hub"), F.col("n_shingles").alias("hub_size"), "one", "size")
+    pairs = pairs.where("hub != one").distinct()
+    bounded = (F.count("*") < GROUP_SETS) & (F.max("hub_size") + F.sum("size") <= GROUP_TOKENS)
+    partners = pairs.groupBy("hub").agg((F.count("*") == 1).alias("alone"), bounded.alias("bounded"))
+    pairs = pairs.select("hub", "one").join(partners, "hub").checkpoint()
+
+    together = pairs.where("bounded")
+    members = together.select("hub", F.col("one").alias("doc_id")).union(together.select("hub", F.col("hub").alias("doc_id")).distinct())
+    texts = members.join(known, "doc_id").repartition("hub").sortWithinPartitions("hub")
+    links = texts.mapInArrow(_group_links(words, percent), "a long, b long").checkpoint()
+    large = pairs.where("not bounded")
+    if not large.isEmpty():
+        links = _links_of_large_groups(large, known, links, words, percent)
+    groups = connected_components(links)
 
     classes = classes.select("key_a", "key_b", "class_id").join(groups, F.col("class_id") == F.col("node"), "left")
     classes = classes.select("key_a", "key_b", F.coalesce("component", "class_id").alias("component"))

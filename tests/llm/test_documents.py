@@ -5,8 +5,10 @@ import re
 from collections import Counter
 from hashlib import sha256
 
+import numpy as np
 import pytest
 
+from canalcast.llm import set_join
 from canalcast.llm.decontamination import benchmark_matches, best_match, without_benchmark_items
 from canalcast.llm.line_alignment import aligned_lines, delete_aligned_lines
 from canalcast.llm.order_minhash import add_fingerprints, likeness
@@ -48,8 +50,10 @@ def test_repeated_passages_match_brute_force(spark, texts):
     assert remove_repeated_passages(frame(spark, {})).count() == 0
 
 
+@pytest.mark.parametrize("group_sets", [2, 4, set_join.GROUP_SETS])
 @pytest.mark.parametrize("width, percent", [(3, 90), (5, 80), (2, 60)])
-def test_similar_groups_match_brute_force(spark, texts, width, percent):
+def test_similar_groups_match_brute_force(spark, texts, width, percent, group_sets, monkeypatch):
+    monkeypatch.setattr(set_join, "GROUP_SETS", group_sets)
     sets = {}
     for doc_id, text in texts.items():
         w = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
@@ -64,6 +68,27 @@ def test_similar_groups_match_brute_force(spark, texts, width, percent):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(s), group[i]) for i, s in sets.items()}
 
 
+def test_sets_of_a_group_are_connected_as_by_all_pairs():
+    draw = np.random.default_rng(2)
+    tokens = draw.integers(0, 2**64, 900, dtype=np.uint64)
+    sets = [np.unique(draw.permutation(tokens[start : start + 300])[:size]) for start in (0, 20, 40, 600) for size in (300, 290, 270, 250, 40)]
+    found = set_join.links_among(sets, 80)
+    similar = [(i, j) for i in range(20) for j in range(i) if 180 * len(np.intersect1d(sets[i], sets[j])) >= 80 * (len(sets[i]) + len(sets[j]))]
+
+    def parts(links):
+        group = list(range(20))
+        for i, j in links:
+            group = [min(group[i], group[j]) if g in (group[i], group[j]) else g for g in group]
+        return group
+
+    assert parts(found) == parts(similar) and len(found) < len(similar)
+
+
+def test_small_groups_need_no_list_of_differences(spark, texts, monkeypatch):
+    monkeypatch.setattr(set_join, "_differences", None)
+    assert similar_document_groups(frame(spark, texts)).count() == len(texts)
+
+
 def test_similar_groups_of_repeated_and_missing_rows(spark, texts):
     found = similar_document_groups(frame(spark, [(1, texts[1]), (1, texts[1]), (None, texts[1]), (2, texts[4])])).collect()
     assert sorted((r.doc_id or 0, r.component_id) for r in found) == [(0, 1), (1, 1), (1, 1), (2, 2)]
