@@ -72,3 +72,10 @@ def test_peaks_follow_the_parsed_hour(spark):
     peaks = [(str(r.datum), r.neerslag_max_mm_per_uur) for r in rows if r.site_id == 0]
     assert sorted(peaks) == [("2026-03-01", 3.0), ("2026-03-02", None), ("2026-03-03", None), ("None", None)]
     assert len(rows) == 8
+
+
+def test_each_reading_is_read_once(spark):
+    readings = decode_gauge_readings(landed(spark, "gauge", ['[{"data":[["2026-03-01T00:15:00+01:00","1e999"],["2026-03-01","1"]]}]']))
+    assert [(str(r.datum), r.waarde) for r in readings.collect()] == [("2026-03-01", None)]
+    plan = readings._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("regexp_extract(") == 1
