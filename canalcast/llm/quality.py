@@ -26,6 +26,8 @@ NGRAM_BYTES = (1, 2, 4)
 SMOOTHING = 1.0
 PENALTY = 1.0
 EPOCHS = 30
+#: Texts are hashed in blocks of so many bytes; each byte takes some 40 bytes of memory.
+BLOCK_BYTES = 500_000
 
 
 @dataclass(frozen=True)
@@ -45,11 +47,11 @@ class QualityModel:
 def ngram_features(column) -> Iterator[np.ndarray]:
     """The sorted hashed byte n-grams that each text has; none for a null or empty text."""
     shift = np.uint64(64 - FEATURE_BITS)
-    for _, data, bounds in byte_blocks(column):
+    for _, data, bounds in byte_blocks(column, BLOCK_BYTES):
         values, hashes, width = data.astype(np.uint64), [], 1
         while width <= max(NGRAM_BYTES):
             if width in NGRAM_BYTES:
-                hashes.append((width, (mix(values + np.uint64(width << 40)) >> shift).astype(np.int64)))
+                hashes.append((width, (mix(values + np.uint64(width << 40)) >> shift).astype(np.int32)))
             values = values[:-width] | values[width:] << np.uint64(8 * width)
             width *= 2
         for first, end in zip(bounds[:-1].tolist(), bounds[1:].tolist()):

@@ -1,17 +1,19 @@
 """Classifier, tagger, packing, url templates and conversations, on invented rows."""
 
 import os
+import tracemalloc
 from collections import Counter
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from canalcast.llm.char_tagger import CharTagger
 from canalcast.llm.packing import cutting_stock, pack_documents, piece_starts
 from canalcast.llm.personal_data import find_personal_data, luhn_valid, pattern_spans, train_tagger, written
-from canalcast.llm.quality import fit_quality_model, score_quality
+from canalcast.llm.quality import fit_quality_model, ngram_features, score_quality
 from canalcast.llm.reply_trees import format_reply_trees, read_loss_text, read_turns
 from canalcast.llm.url_filter import CRAWL_RULES, UrlRule, judge_urls
 from tests.llm.test_documents import frame, words
@@ -139,3 +141,13 @@ def test_best_branch_of_a_reply_tree_reads_back(spark):
     assert [tuple(t) for t in found["t"].turns] == [("user", rows[0][4]), ("assistant", "better \\"), ("user", ""), ("assistant", "end\n")]
     assert found["t"].loss == "better \\end\n" and found["u"].loss == "" and found["u"].turns[0].text == "alone"
     assert format_reply_trees(messages, branches=2).count() == 3 and format_reply_trees(messages.limit(0)).count() == 0
+
+
+def test_features_of_many_texts_take_little_memory():
+    texts = pa.array(["some plain words " * 200] * 1200)  # 4 MB
+    tracemalloc.start()
+    for _ in ngram_features(texts):
+        pass
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 60e6
