@@ -22,9 +22,10 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from canalcast.session import checkpoint_root
 
@@ -35,6 +36,15 @@ RANK_GROUP_ROWS = 2000
 GAP = 0.001
 #: Texts encoded at once. An encoding takes some hundred bytes for each token until its ids are taken.
 BATCH_TEXTS = 16
+#: Bytes of text in which repeated words are looked for at once.
+GROUP_BYTES = 4 << 20
+#: Words, and their greatest length, whose ids a worker remembers from one group to the next.
+KNOWN_PARTS = 200_000
+KNOWN_LENGTH = 32
+_END = END_ID.to_bytes(4, "little")
+_LETTER = np.isin(np.arange(256), list(b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"))
+#: Last byte but one of every white-space character beyond ASCII in UTF-8, and of some other characters.
+_IN_WHITE = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xC2])
 _PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 _PLACED = f"{_PIECES}, sequence_id long, offset long"
 
@@ -46,12 +56,72 @@ def load_tokenizer(tokenizer_file: str) -> Tokenizer:
     return Tokenizer.from_file(tokenizer_file)
 
 
-def token_ids(texts: list[str | None], tokenizer_file: str) -> Iterator[np.ndarray]:
+@lru_cache(maxsize=2)
+def _known_parts(tokenizer_file: str) -> dict[str, bytes]:
+    """Short parts of texts with their ids, at most ``KNOWN_PARTS``, kept for each worker."""
+    return {}
+
+
+def _cuts(texts: pa.LargeStringArray, offsets: np.ndarray, data: np.ndarray, tokenizer: Tokenizer) -> np.ndarray:
+    """Places in the bytes ``data`` where parts of ``texts`` start that can be encoded on their own.
+
+    Byte-level pre-tokenization looks at nothing before the word it reads. It always ends one between
+    a letter and a digit or sign, and before white space that follows anything else. Texts with an
+    added token stay whole, and so do all texts if the tokenizer works in another way.
+    """
+    cut = np.zeros(len(data) + 1, bool)
+    way = tokenizer.pre_tokenizer
+    by_words = isinstance(way, pre_tokenizers.ByteLevel) and way.use_regex and not way.add_prefix_space
+    if by_words and tokenizer.normalizer is None and tokenizer.truncation is None:
+        ascii_, letter, space = data < 128, _LETTER[data], (data == ord(" ")) | (data == ord("\n"))
+        black = ascii_ & (data > ord(" "))
+        black[1:] |= ~ascii_[1:] & ~_IN_WHITE[data[:-1]]
+        cut[1:-1] = letter[:-1] & ~letter[1:] & ascii_[1:] | black[:-1] & space[1:]
+        for token in tokenizer.get_added_tokens_decoder().values():
+            for row in np.flatnonzero(pc.match_substring(texts, token.content)):
+                cut[offsets[row] : offsets[row + 1]] = False
+    cut[offsets] = True
+    return np.flatnonzero(cut[:-1])
+
+
+def _part_ids(parts: list[str], tokenizer_file: str) -> list[bytes]:
+    """Ids of different ``parts`` as little-endian 32-bit numbers, looked up where they are known."""
+    tokenizer, known = load_tokenizer(tokenizer_file), _known_parts(tokenizer_file)
+    ids = list(map(known.get, parts))
+    new = [place for place, own in enumerate(ids) if own is None]
+    for at in range(0, len(new), BATCH_TEXTS):
+        places = new[at : at + BATCH_TEXTS]
+        for place, found in zip(places, tokenizer.encode_batch_fast([parts[i] for i in places], add_special_tokens=False)):
+            ids[place] = np.array(found.ids, "<u4").tobytes()
+    if len(known) + len(new) > KNOWN_PARTS:  # start again with the words in use
+        known.clear()
+        new = range(min(len(parts), KNOWN_PARTS))
+    known.update((parts[i], ids[i]) for i in new if len(parts[i]) <= KNOWN_LENGTH)
+    return ids
+
+
+def _encode(texts: pa.LargeStringArray, tokenizer_file: str) -> Iterator[np.ndarray]:
+    """Ids of each text and ``END_ID``; parts that occur several times are encoded once."""
+    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset :][: len(texts) + 1]
+    content = pa.py_buffer(texts.buffers()[2] or b"")[offsets[0] : offsets[-1]]
+    offsets = offsets - offsets[0]
+    starts = _cuts(texts, offsets, np.frombuffer(content, np.uint8), load_tokenizer(tokenizer_file))
+    bounds = pa.py_buffer(np.append(starts, offsets[-1]))
+    parts = pa.LargeStringArray.from_buffers(len(starts), bounds, content).dictionary_encode()
+    different = parts.dictionary.to_numpy(zero_copy_only=False).tolist()
+    ids = pa.array(_part_ids(different, tokenizer_file), pa.large_binary()).take(parts.indices)
+    ends = np.frombuffer(ids.buffers()[1], np.int64)[np.searchsorted(starts, offsets)]
+    for start, end in zip(ends[:-1], ends[1:]):
+        yield np.frombuffer(ids.buffers()[2][start:end].to_pybytes() + _END, "<u4")
+
+
+def token_ids(texts: pa.Array, tokenizer_file: str) -> Iterator[np.ndarray]:
     """Ids of each text and ``END_ID``, as little-endian 32-bit numbers; a null text counts as empty."""
-    tokenizer = load_tokenizer(tokenizer_file)
-    for at in range(0, len(texts), BATCH_TEXTS):
-        for found in tokenizer.encode_batch_fast([t or "" for t in texts[at : at + BATCH_TEXTS]], add_special_tokens=False):
-            yield np.array([*found.ids, END_ID], "<u4")
+    texts = pc.fill_null(texts, "").cast(pa.large_string())
+    before = np.cumsum(pc.binary_length(texts).to_numpy()) // GROUP_BYTES
+    groups = np.flatnonzero(np.diff(before, prepend=-1))
+    for start, end in zip(groups, [*groups[1:], len(texts)]):
+        yield from _encode(texts.slice(start, end - start), tokenizer_file)
 
 
 def piece_starts(tokens: int, size: int = SEQUENCE_TOKENS, step: int = STEP_TOKENS) -> list[int]:
@@ -65,7 +135,7 @@ def _cut(tokenizer_file: str, size: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, pieces = [], []
-            for row, ids in enumerate(token_ids(batch["text"].to_pylist(), tokenizer_file)):
+            for row, ids in enumerate(token_ids(batch["text"], tokenizer_file)):
                 starts = piece_starts(len(ids), size)
                 for start, end in zip(starts, [*starts[1:], len(ids)]):
                     piece = ids[start:end]

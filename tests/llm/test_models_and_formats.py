@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from canalcast.llm import packing
 from canalcast.llm.char_tagger import CharTagger
 from canalcast.llm.packing import cutting_stock, pack_documents, piece_starts
 from canalcast.llm.personal_data import find_personal_data, luhn_valid, pattern_spans, train_tagger, written
@@ -63,6 +64,38 @@ def test_packing_covers_each_id_once(spark):
     assert pack_documents(frame(spark, {}), TOKENIZER).count() == 0
 
 
+class CountingTokenizer:
+    """A tokenizer that adds up the length of what it encodes."""
+
+    def __init__(self, tokenizer):
+        self.tokenizer, self.encoded = tokenizer, 0
+
+    def __getattr__(self, name):
+        return getattr(self.tokenizer, name)
+
+    def encode_batch_fast(self, texts, **options):
+        self.encoded += sum(map(len, texts))
+        return self.tokenizer.encode_batch_fast(texts, **options)
+
+
+def test_repeated_words_are_encoded_once(monkeypatch):
+    # Invented texts: common words in ever new order, then every kind of white space, sign and letter.
+    rng = np.random.default_rng(3)
+    common = [" ".join(rng.choice(words(1, 50), 400)) + "." for _ in range(60)]
+    signs = [*" \n\t\r\x1c\x7f\x85\xa0\u1680\u2003\u2028\u205f\u3000'.,!1aZß\u0430\u4e2d\u0301\U0001f600", "'s", "'ll", "  ", "<|endoftext|>"]
+    mixed = ["".join(rng.choice(signs, n % 40)) for n in range(3000)]
+    tokenizer = CountingTokenizer(Tokenizer.from_file(TOKENIZER))
+    monkeypatch.setattr(packing, "load_tokenizer", lambda _: tokenizer)
+    monkeypatch.setattr(packing, "GROUP_BYTES", 20_000)
+    monkeypatch.setattr(packing, "KNOWN_PARTS", 2000)
+    packing._known_parts.cache_clear()
+    found = list(packing.token_ids(pa.array([*common, None, ""]), TOKENIZER))
+    assert tokenizer.encoded < sum(map(len, common)) / 20
+    found += packing.token_ids(pa.array(mixed), TOKENIZER)
+    whole = tokenizer.tokenizer.encode_batch([*common, "", "", *mixed], add_special_tokens=False)
+    assert [ids.tolist() for ids in found] == [[*e.ids, 0] for e in whole]
+
+
 def test_tagger_gradients():
     tagger, rng = CharTagger(5, 4), np.random.default_rng(3)
     tagger.weights = {k: w.astype(float) for k, w in tagger.weights.items()}
